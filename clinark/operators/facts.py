@@ -39,7 +39,7 @@ def build_event_fact(fact_name: str, events: DataFrame, patient_dim: DataFrame,
     _, _, key_col, prefix = FACTS[fact_name]
     distinct_events = (events.where(F.col("code").isNotNull())
                        .select("encounter", "patient", "code", "start", "stop").distinct())
-    codes = code_lookup.where(F.col(key_col) != 0).select(F.col("code").alias("_code"), key_col)
+    codes = code_lookup.select(F.col("code").alias("_code"), key_col)
     resolved = distinct_events.join(maybe_broadcast(codes, known_rows=lookup_rows),
                                     F.col("code") == F.col("_code"), "inner").drop("_code")
     resolved = resolved.join(

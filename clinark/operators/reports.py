@@ -71,6 +71,22 @@ def readmission_rate_by_condition(features: DataFrame, flags=tuple(n for n, _, _
                                   F.col("readmissions").cast("bigint").alias("readmissions")))
 
 
+def encounters_with_party_key(encounter_dim: DataFrame, encounters: DataFrame, party_dim: DataFrame,
+                              party: str) -> DataFrame:
+    """encounter_dim with ``<party>_key`` taken from a populated party lookup.
+
+    Every encounter in encounter_dim has a single delivered version, so its
+    distinct (id, party id) pair is unique.
+    """
+    key_col = f"{party}_key"
+    ids = encounters.select(F.col("id").alias("encounter_id"), F.col(party).alias("_party")).distinct()
+    members = party_dim.where(F.col(key_col) != 0).select(F.col("description").alias("_party"),
+                                                          F.col(key_col).alias("_pk"))
+    joined = (encounter_dim.drop(key_col).join(ids, "encounter_id", "left")
+              .join(maybe_broadcast(members), "_party", "left"))
+    return joined.withColumn(key_col, F.coalesce(F.col("_pk"), F.lit(0)).cast("int")).drop("_party", "_pk")
+
+
 def readmission_rate_by_payer(features: DataFrame, encounter_dim: DataFrame, payer_dim: DataFrame,
                               payers: DataFrame) -> DataFrame:
     """Readmission rate per payer key, named from the payer reference list."""

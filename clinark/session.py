@@ -8,6 +8,7 @@ names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -84,9 +85,12 @@ def scratch_root(spark: SparkSession) -> str:
     """
     base = checkpoint_dir(spark)
     if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor "
-            "can reach (for local runs, any writable directory)")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        # In local mode the driver's disk is the only disk, so a private
+        # temporary folder is shared by every task.
+        base = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="clinark-"))
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
     app = spark.sparkContext.applicationId or uuid.uuid4().hex

@@ -1,0 +1,18 @@
+"""Every warehouse job equals its plain-SQL statement, on clean and messy data."""
+
+from __future__ import annotations
+
+import pytest
+
+from clinark.plans import jobs
+from clinark.plans.reference_sql import statement, statement_names
+
+from compare import assert_same
+from conftest import data_dir
+
+
+@pytest.mark.parametrize("data_set", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", statement_names())
+def test_job_matches_sql(spark, name, data_set):
+    folder = data_dir(data_set)
+    assert_same(getattr(jobs, name)(spark, folder), folder, statement(name))
