@@ -9,6 +9,7 @@ the build is a job of its own, and reports read its output.
 from __future__ import annotations
 
 import hashlib
+import uuid
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from ..sources.extracts import CLINICAL_EXTRACTS, read_extract, read_extracts
 from ..sources.store import TableStore
 from .warehouse import READMISSION, Warehouse, build_warehouse
 
-_LOCK = threading.Lock()
+_LOCK = threading.RLock()
 
 
 def _slug(*parts: str) -> str:
@@ -52,3 +53,46 @@ def warehouse(spark: SparkSession, source_dir: str, purpose: str = "warehouse")
         if not store.exists(READMISSION, "encounter_fact"):
             build_warehouse(spark, sources(spark, source_dir), store)
         return Warehouse(store)
+
+
+# In-memory tuning results of this process, by champion folder.
+_TUNED: dict[str, tuple] = {}
+
+
+def champion_folder(spark: SparkSession, source_dir: str) -> str:
+    return f"{work_store(spark, source_dir, 'models').root}/champion"
+
+
+def champion(spark: SparkSession, source_dir: str, parallelism: int = 8):
+    """The saved champion of ``source_dir``'s feature table, trained on first use.
+
+    Training writes a new folder and then a pointer file naming it; only a
+    folder named by the pointer is ever loaded, so a stopped training run
+    leaves nothing half-saved behind the pointer.
+    """
+    from ..models.persistence import load_champion, save_champion
+    from ..models.training import summary_frame, train_models
+    from ..scoring.requests import dimension_mapping
+    from ..sources.store import read_text, write_text
+
+    with _LOCK:
+        folder = champion_folder(spark, source_dir)
+        pointer = f"{folder}/CURRENT"
+        current = read_text(spark, pointer)
+        if current is None:
+            wh = warehouse(spark, source_dir)
+            tuned, best = train_models(wh.table("encounter_fact"), parallelism=parallelism)
+            version = f"{folder}/v-{uuid.uuid4().hex}"
+            save_champion(best.model, dimension_mapping(wh.lookups()), summary_frame(spark, tuned, best), version)
+            write_text(spark, pointer, version)
+            _TUNED[version] = (tuned, best)
+            current = version
+        return load_champion(spark, current.strip())
+
+
+def tuning_results(spark: SparkSession, source_dir: str):
+    """``(tuned families, champion)`` of the champion trained in this process."""
+    saved = champion(spark, source_dir)
+    if saved.path not in _TUNED:
+        raise RuntimeError("the champion was trained by another process; its grid results are in its summary")
+    return _TUNED[saved.path]

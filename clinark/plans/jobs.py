@@ -309,3 +309,13 @@ def parameterised_query(spark: SparkSession, source_dir: str) -> DataFrame:
            "WHERE f.encounter_start >= :since AND f.age_at_encounter >= :min_age "
            "GROUP BY c.description")
     return run_query(spark, _wh(spark, source_dir), sql, {"since": "2015-01-01", "min_age": 18})
+
+
+def stream_encounter_increment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """encounter_dim after ``encounter_updates`` was consumed as a stream of deliveries."""
+    from ..streaming.encounters import run_encounter_stream
+    wh = context.warehouse(spark, source_dir, purpose="streamed")
+    enc = run_encounter_stream(spark, f"{source_dir.rstrip('/')}/encounter_updates.parquet", wh,
+                               f"{wh.store.root}/stream-checkpoint")
+    return enc.select("encounter_id", "encounter_key", "patient_key", "start_date", "end_date",
+                      "encounter_class_key")

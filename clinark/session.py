@@ -24,6 +24,9 @@ SESSION_DEFAULTS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.int96RebaseModeInWrite": "CORRECTED",
     "spark.sql.parquet.datetimeRebaseModeInWrite": "CORRECTED",
+    # A JSON object that repeats a key keeps its last value, as most JSON
+    # readers do, instead of failing to parse.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

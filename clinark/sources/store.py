@@ -199,3 +199,19 @@ class TableStore:
     def count(self, layer: str, name: str) -> int:
         """Row count of the newest version (answered from Parquet footers)."""
         return self.read(layer, name).count()
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isFile())
+
+
+def streamable_path(spark: SparkSession, path: str) -> str:
+    """A path the file-stream source accepts for ``path``.
+
+    The stream source wants a folder or a glob; a single file becomes a glob
+    that matches exactly that file (its last character as a one-letter class).
+    """
+    if is_file(spark, path):
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
