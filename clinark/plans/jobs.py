@@ -165,11 +165,6 @@ def feature_table_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return datasets.feature_profile(train)
 
 
-def stratified_folds(spark: SparkSession, source_dir: str) -> DataFrame:
-    train, _ = datasets.temporal_split(_features(spark, source_dir))
-    return datasets.stratified_folds(train)
-
-
 # ------------------------------------------------------------------ reports
 
 def readmission_rate_by_class(spark: SparkSession, source_dir: str) -> DataFrame:

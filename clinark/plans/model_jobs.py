@@ -59,16 +59,12 @@ def train_logistic(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per C: mean five-fold hard-label AUC and the test AUC of the model refit on all training rows."""
     train, test = training.training_sets(_features(spark, source_dir))
     try:
-        results = training.cross_validate("logistic", train, training.logistic_grid(), parallelism=8)
-        rows = []
-        for result in results:
-            model = training.fit_logistic(train, result.params)
-            auc = evaluation.roc_auc_value(training.class_one_probability(model, test), "label", "probability")
-            rows.append((float(result.params["C"]), result.cv_score, auc))
+        results = training.evaluate_grid("logistic", train, test, training.logistic_grid())
     finally:
         train.unpersist()
         test.unpersist()
-    return spark.createDataFrame(rows, "c double, cv_score double, test_auc double")
+    return spark.createDataFrame([(float(r.params["C"]), r.cv_score, r.test_auc) for r in results],
+                                 "c double, cv_score double, test_auc double")
 
 
 def _grid_frame(spark: SparkSession, tuned) -> DataFrame:
@@ -78,19 +74,19 @@ def _grid_frame(spark: SparkSession, tuned) -> DataFrame:
             best = result is family.best
             rows.append((family.family, json.dumps(result.params, sort_keys=True), result.cv_score,
                          [float(s) if s is not None else None for s in result.fold_scores], best,
-                         family.test_auc if best else None))
+                         result.test_auc))
     return spark.createDataFrame(rows, "family string, params string, cv_score double, fold_scores array<double>, "
                                        "best boolean, test_auc double")
 
 
 def grid_search_cv(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every grid point of both families with its five-fold scores; the refit best carries its test AUC."""
+    """Every grid point of both families: five-fold scores, and the test AUC of its refit; the best flagged."""
     tuned, _ = context.tuning_results(spark, source_dir)
     return _grid_frame(spark, tuned)
 
 
 def train_boosted(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The 16-point boosted-tree grid with cross-validated quality; the best point's test AUC."""
+    """The 16-point boosted-tree grid with cross-validated and held-out quality."""
     tuned, _ = context.tuning_results(spark, source_dir)
     boosted = [t for t in tuned if t.family == "boosted_trees"]
     return _grid_frame(spark, boosted).drop("family")
