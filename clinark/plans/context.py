@@ -47,11 +47,16 @@ def warehouse(spark: SparkSession, source_dir: str, purpose: str = "warehouse")
 
     A build publishes the feature table last, so its presence means the
     whole build committed; a build that stopped part-way is simply redone.
+    Any other ``purpose`` (a warehouse that later loads change) starts as a
+    fork of the built one, sharing its files.
     """
     with _LOCK:
         store = work_store(spark, source_dir, purpose)
         if not store.exists(READMISSION, "encounter_fact"):
-            build_warehouse(spark, sources(spark, source_dir), store)
+            if purpose == "warehouse":
+                build_warehouse(spark, sources(spark, source_dir), store)
+            else:
+                store = warehouse(spark, source_dir).store.fork(store.root)
         return Warehouse(store)
 
 

@@ -196,6 +196,28 @@ class TableStore:
                 delete_own(self.spark, path)
                 self._written.discard(path)
 
+    def tables(self) -> list[tuple[str, str]]:
+        """(layer, name) of every committed table under the root."""
+        found = []
+        for layer in list_children(self.spark, self.root):
+            for name in list_children(self.spark, f"{self.root.rstrip('/')}/{layer}"):
+                if self.exists(layer, name):
+                    found.append((layer, name))
+        return found
+
+    def fork(self, root: str) -> "TableStore":
+        """A new store at ``root`` whose tables start as this store's current versions.
+
+        Nothing is copied: each forked table's first version is a manifest
+        naming this store's segments.  Later writes to the fork add segments
+        under ``root`` only, so the original tables never change.
+        """
+        target = TableStore(self.spark, root)
+        for layer, name in self.tables():
+            path = target._version_path(layer, name, target._next_version(layer, name))
+            write_text(self.spark, f"{path}/{_MANIFEST}", "\n".join(self.segments(layer, name)) + "\n")
+        return target
+
     def count(self, layer: str, name: str) -> int:
         """Row count of the newest version (answered from Parquet footers)."""
         return self.read(layer, name).count()
