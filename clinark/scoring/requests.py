@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from ..operators.features import FEATURES
 from ..operators.joins import maybe_broadcast
+from ..sources.scratch import materialize as write_once
 
 INT_FIELDS = ("age", "chronic_dx_count", "num_meds", "num_procedures")
 STRING_FIELDS = ("gender", "race", "ethnicity")
@@ -52,82 +53,99 @@ def _json_type(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
-def _parse_int(value: Column) -> tuple[Column, Column]:
-    """(parsed int, acceptable) for one present integer field."""
-    kind = _json_type(value)
-    as_decimal = F.try_variant_get(value, "$", "decimal(38,10)")
-    as_double = F.try_variant_get(value, "$", "double")
-    text = F.try_variant_get(value, "$", "string")
-    digits = F.regexp_extract(text, r"^\s*([+-]?[0-9]+)\s*$", 1)
-    from_text = F.when(digits != "", digits.try_cast("bigint"))
-
-    def in_range(c: Column) -> Column:
-        return c.between(_INT_MIN, _INT_MAX)
-
-    parsed = (F.when(kind.isin(*_INT_TYPES), F.try_variant_get(value, "$", "bigint"))
-              .when(kind.startswith("DECIMAL") & (as_decimal == F.floor(as_decimal)), as_decimal.cast("bigint"))
-              .when((kind == "DOUBLE") & (as_double == F.floor(as_double)) & in_range(as_double),
-                    as_double.cast("bigint"))
-              .when(kind == "BOOLEAN", F.try_variant_get(value, "$", "boolean").cast("bigint"))
-              .when(kind == "STRING", from_text))
-    ok = parsed.isNotNull() & in_range(parsed)
-    return F.when(ok, parsed.cast("int")), ok
-
-
-def _parse_bool(value: Column) -> tuple[Column, Column]:
-    kind = _json_type(value)
-    as_int = F.try_variant_get(value, "$", "bigint")
-    word = F.lower(F.try_variant_get(value, "$", "string"))
-    parsed = (F.when(kind == "BOOLEAN", F.try_variant_get(value, "$", "boolean"))
-              .when(kind.isin(*_INT_TYPES) & as_int.isin(0, 1), as_int == 1)
+def _is_int_type(kind: Column) -> Column:
+    return kind.isin(*_INT_TYPES)
+
+
+def _parse_int(field: str) -> tuple[Column, Column]:
+    """(parsed int, acceptable) for one present integer field, from its extracted columns."""
+    kind, as_int, as_double = F.col(f"_t_{field}"), F.col(f"_i_{field}"), F.col(f"_d_{field}")
+    digits = F.regexp_extract(F.col(f"_s_{field}"), r"^\s*([+-]?[0-9]+)\s*$", 1)
+    whole = (as_double == F.floor(as_double)) & as_double.between(_INT_MIN, _INT_MAX)
+    parsed = (F.when(_is_int_type(kind), as_int)
+              .when((kind.startswith("DECIMAL") | (kind == "DOUBLE")) & whole, as_double.cast("bigint"))
+              .when(kind == "BOOLEAN", F.col(f"_b_{field}").cast("bigint"))
+              .when((kind == "STRING") & (digits != ""), digits.try_cast("bigint")))
+    ok = parsed.between(_INT_MIN, _INT_MAX)
+    return F.when(ok, parsed.cast("int")), F.coalesce(ok, F.lit(False))
+
+
+def _parse_bool(field: str) -> tuple[Column, Column]:
+    kind, as_int = F.col(f"_t_{field}"), F.col(f"_i_{field}")
+    word = F.lower(F.col(f"_s_{field}"))
+    parsed = (F.when(kind == "BOOLEAN", F.col(f"_b_{field}"))
+              .when(_is_int_type(kind) & as_int.isin(0, 1), as_int == 1)
               .when((kind == "STRING") & word.isin(*TRUE_WORDS), F.lit(True))
               .when((kind == "STRING") & word.isin(*FALSE_WORDS), F.lit(False)))
     return parsed, parsed.isNotNull()
 
 
-def _parse_string(value: Column) -> tuple[Column, Column]:
-    ok = _json_type(value) == "STRING"
-    return F.when(ok, F.try_variant_get(value, "$", "string")), ok
+def _parse_string(field: str) -> tuple[Column, Column]:
+    ok = F.col(f"_t_{field}") == "STRING"
+    return F.when(ok, F.col(f"_s_{field}")), F.coalesce(ok, F.lit(False))
+
+
+def _extractions(field: str) -> list[Column]:
+    """The JSON type of a field and the typed reads its rule needs, each computed once."""
+    value = F.col(f"_{field}")
+    out = [_json_type(value).alias(f"_t_{field}"),
+           (value.isNotNull() & ~F.is_variant_null(value)).alias(f"_p_{field}"),
+           F.try_variant_get(value, "$", "string").alias(f"_s_{field}")]
+    if field in INT_FIELDS or field in BOOL_FIELDS:
+        out += [F.try_variant_get(value, "$", "bigint").alias(f"_i_{field}"),
+                F.try_variant_get(value, "$", "boolean").alias(f"_b_{field}")]
+    if field in INT_FIELDS:
+        out.append(F.try_variant_get(value, "$", "double").alias(f"_d_{field}"))
+    return out
 
 
 def _validated(requests: DataFrame, body_col: str = "body") -> DataFrame:
     """Requests with the 22 parsed fields and ``errors`` (empty when accepted).
 
-    Three projections: the parsed body; each field's value and JSON type;
-    the typed fields.  Each value is extracted once and reused, which keeps
-    the generated code of every projection small.
+    Layers: the parsed body; each field's value; each field's JSON type and
+    typed reads; the rules.  Every extraction is computed once and the rules
+    only combine column references, which keeps the generated code of the
+    fused stage small enough to compile.
     """
     parsed_body = requests.withColumn("_v", F.try_parse_json(F.col(body_col)))
     per_field = parsed_body.select(
         *requests.columns,
         F.coalesce(_json_type(F.col("_v")).startswith("OBJECT"), F.lit(False)).alias("_is_object"),
         *[F.variant_get(F.col("_v"), f"$.{field}", "variant").alias(f"_{field}") for field in REQUEST_FIELDS])
+    typed = per_field.select(*requests.columns, "_is_object",
+                             *[c for field in REQUEST_FIELDS for c in _extractions(field)])
     parsed_cols, error_flags = [], []
     for field in REQUEST_FIELDS:
-        value = F.col(f"_{field}")
-        present = F.col("_is_object") & value.isNotNull() & ~F.is_variant_null(value)
+        present = F.col("_is_object") & F.col(f"_p_{field}")
         if field in INT_FIELDS:
-            parsed, ok = _parse_int(value)
+            parsed, ok = _parse_int(field)
         elif field in STRING_FIELDS:
-            parsed, ok = _parse_string(value)
+            parsed, ok = _parse_string(field)
         else:
-            parsed, ok = _parse_bool(value)
+            parsed, ok = _parse_bool(field)
         parsed_cols.append(F.when(present, parsed).alias(field))
         error_flags.append(F.when(present & ~ok, F.lit(field)))
     errors = F.when(~F.col("_is_object"), F.array(F.lit("body"))).otherwise(
         F.array_sort(F.array_compact(F.array(*error_flags))))
-    return per_field.select(*requests.columns, *parsed_cols, errors.alias("errors"))
+    return typed.select(*requests.columns, *parsed_cols, errors.alias("errors"))
 
 
-def parse_requests(requests: DataFrame, body_col: str = "body") -> tuple[DataFrame, DataFrame]:
+def parse_requests(requests: DataFrame, body_col: str = "body",
+                   materialize: bool = True) -> tuple[DataFrame, DataFrame]:
     """``(accepted, rejected)``.
 
     ``accepted`` has ``request_id`` (and any other input columns except the
     body) plus the 22 typed fields; ``rejected`` keeps the input columns and
     adds ``errors``, the sorted names of the failing fields or ``['body']``.
     Every input row lands in exactly one of them, repeats included.
+
+    The validated rows are written once to the shared scratch folder and both
+    outputs read them: otherwise the optimizer re-derives the validation
+    inside each split's filter, which costs several times the parse itself.
     """
     checked = _validated(requests, body_col)
+    if materialize:
+        checked = write_once(checked, "validated_requests")
     keep = [c for c in requests.columns if c != body_col]
     accepted = checked.where(F.size("errors") == 0).select(*keep, *REQUEST_FIELDS)
     rejected = checked.where(F.size("errors") > 0).select(*requests.columns, "errors")
