@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from clinark.plans import jobs
+from clinark.plans import jobs, model_jobs
 from clinark.plans.reference_sql import statement, statement_names
 
 from compare import assert_same
@@ -15,4 +15,5 @@ from conftest import data_dir
 @pytest.mark.parametrize("name", statement_names())
 def test_job_matches_sql(spark, name, data_set):
     folder = data_dir(data_set)
-    assert_same(getattr(jobs, name)(spark, folder), folder, statement(name))
+    job = getattr(jobs, name, None) or getattr(model_jobs, name)
+    assert_same(job(spark, folder), folder, statement(name))
