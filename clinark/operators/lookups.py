@@ -20,6 +20,7 @@ from .keys import assign_keys, max_key
 
 # A lookup with at most this many new members is numbered in one task.
 SINGLE_LOOKUP_TASK_ROWS = 2_000_000
+BUNDLE_SCHEMA = "lookup string, key int, code string, description string"
 
 UNKNOWN = "Unknown"
 
@@ -161,68 +162,77 @@ def _candidate_rows(sources: dict[str, DataFrame], names: list[str], populate_pa
     return out
 
 
-def build_lookups(sources: dict[str, DataFrame], existing: dict[str, DataFrame] | None = None,
-                  populate_parties: bool = False, only_new: bool = False,
-                  names: tuple[str, ...] | None = None) -> dict[str, DataFrame]:
-    """Build (or extend) several lookups together.
+def seed_bundle(spark: SparkSession, names=None) -> DataFrame:
+    """The key-0 member of every lookup, as bundle rows."""
+    rows = [(name, 0, UNKNOWN if name in CODE_LOOKUPS else None, UNKNOWN) for name in (names or LOOKUP_NAMES)]
+    return spark.createDataFrame(rows, BUNDLE_SCHEMA)
+
+
+def build_lookup_bundle(sources: dict[str, DataFrame], existing: DataFrame | None = None,
+                        populate_parties: bool = False, only_new: bool = False,
+                        names: tuple[str, ...] | None = None) -> DataFrame:
+    """Build (or extend) lookups together, as one bundle ``(lookup, key, code, description)``.
 
     Every extract is scanned once for all of its lookups, and one aggregation
-    gives each lookup's distinct codes with their canonical description.  Each
-    lookup is then numbered in its own window partition, which holds at most
-    its number of distinct codes (a code system, not a row count); a lookup
-    with more candidates than one task should rank is numbered by the
-    range-based ``assign_keys`` instead.
+    gives each lookup's distinct codes with their canonical description.  The
+    new members are written once, counted per lookup, and numbered after each
+    lookup's current maximum key in one window partitioned by lookup, which
+    holds a lookup's distinct codes (a code system, not a row count); a lookup
+    with more new members than one task should rank is numbered by the
+    range-based ``assign_keys`` instead.  ``existing`` is a bundle; with
+    ``only_new`` just the added members are returned.
     """
-    existing = existing or {}
+    spark = next(iter(sources.values())).sparkSession
     buildable = sources_needed(sources, populate_parties)
     names = [n for n in (names or LOOKUP_NAMES) if n in buildable]
-    spark = next(iter(sources.values())).sparkSession
-    current = {}
-    for name in LOOKUP_NAMES:
-        if existing.get(name) is not None:
-            current[name] = existing[name]
-        else:
-            current[name] = seed_unknown(spark, key_column(name), with_code=name in CODE_LOOKUPS)
-    result: dict[str, DataFrame] = {}
+    current = existing if existing is not None else seed_bundle(spark)
+    empty = current.limit(0)
     candidates = _candidate_rows(sources, names, populate_parties)
-    if candidates is not None:
-        distinct = (candidates.where(F.col("code").isNotNull()).groupBy("lookup", "code")
-                    .agg(F.min("description").alias("description")))
-        present = None
-        for name in names:
-            value_col = "code" if name in CODE_LOOKUPS else "description"
-            rows = current[name].select(F.lit(name).alias("lookup"), F.col(value_col).alias("code"),
-                                        F.col(key_column(name)).alias("key"))
-            present = rows if present is None else present.unionByName(rows)
-        new = distinct.join(F.broadcast(present.select("lookup", "code")) if not existing else
-                            present.select("lookup", "code"), ["lookup", "code"], "left_anti")
-        new = write_once(new, "lookup_members")
-        sizes = dict(new.groupBy("lookup").count().collect())
-        offsets = dict(present.groupBy("lookup").agg(F.max("key")).collect())
-        small = [n for n in names if sizes.get(n, 0) <= SINGLE_LOOKUP_TASK_ROWS]
-        keyed = None
-        if small:
-            offset_of = F.create_map(*[x for n in small for x in (F.lit(n), F.lit(int(offsets.get(n) or 0)))])
-            window = Window.partitionBy("lookup").orderBy(F.col("code").asc())
-            keyed = (new.where(F.col("lookup").isin(small))
+    if candidates is None:
+        return empty if only_new else current
+    is_code = F.col("lookup").isin(*CODE_LOOKUPS)
+    present = current.where(F.col("lookup").isin(*names)).select(
+        "lookup", F.when(is_code, F.col("code")).otherwise(F.col("description")).alias("code"), "key")
+    distinct = (candidates.where(F.col("code").isNotNull()).groupBy("lookup", "code")
+                .agg(F.min("description").alias("description")))
+    known = present.select("lookup", "code")
+    new = distinct.join(F.broadcast(known) if existing is None else known, ["lookup", "code"], "left_anti")
+    new = write_once(new, "lookup_members")
+    sizes = dict(new.groupBy("lookup").count().collect())
+    offsets = {k: int(v or 0) for k, v in present.groupBy("lookup").agg(F.max("key")).collect()}
+    small = [n for n in names if sizes.get(n, 0) <= SINGLE_LOOKUP_TASK_ROWS]
+    parts = []
+    if small:
+        offset_of = F.create_map(*[x for n in small for x in (F.lit(n), F.lit(offsets.get(n, 0)))])
+        window = Window.partitionBy("lookup").orderBy(F.col("code").asc())
+        parts.append(new.where(F.col("lookup").isin(small))
                      .withColumn("key", (offset_of[F.col("lookup")] + F.row_number().over(window)).cast("int")))
-        for name in names:
-            key_col = key_column(name)
-            if name in small:
-                rows = keyed.where(F.col("lookup") == name)
-            else:
-                rows = assign_keys(new.where(F.col("lookup") == name), "code", "key",
-                                   offset=int(offsets.get(name) or 0), key_type="int")
-            if name in CODE_LOOKUPS:
-                added = rows.select(F.col("key").alias(key_col), "code", "description")
-            else:
-                added = rows.select(F.col("key").alias(key_col), F.col("code").alias("description"))
-            result[name] = added if only_new else current[name].select(*added.columns).unionByName(added)
-    # Lookups nothing can add to (party lookups left unpopulated) keep their members.
-    for name in LOOKUP_NAMES:
-        if name not in result and (name in names or name in PARTY_LOOKUPS):
-            result[name] = current[name].limit(0) if only_new else current[name]
-    return result
+    for name in names:
+        if name not in small:
+            parts.append(assign_keys(new.where(F.col("lookup") == name), "code", "key",
+                                     offset=offsets.get(name, 0), key_type="int"))
+    keyed = parts[0]
+    for part in parts[1:]:
+        keyed = keyed.unionByName(part)
+    added = keyed.select("lookup", F.col("key").cast("int").alias("key"),
+                         F.when(is_code, F.col("code")).alias("code"),
+                         F.when(is_code, F.col("description")).otherwise(F.col("code")).alias("description"))
+    return added if only_new else current.unionByName(added)
+
+
+def build_lookups(sources: dict[str, DataFrame], existing: dict[str, DataFrame] | None = None,
+                  populate_parties: bool = False, only_new: bool = False,
+                  names: tuple[str, ...] | None = None) -> dict[str, DataFrame]:
+    """Build (or extend) lookups, each in its own shape (see ``build_lookup_bundle``)."""
+    spark = next(iter(sources.values())).sparkSession
+    bundle_existing = None
+    if existing:
+        present = {n: existing[n] for n in LOOKUP_NAMES if existing.get(n) is not None}
+        bundle_existing = to_bundle(present).unionByName(
+            seed_bundle(spark, [n for n in LOOKUP_NAMES if n not in present])) if present else None
+    bundle = build_lookup_bundle(sources, bundle_existing, populate_parties, only_new, names)
+    wanted = [n for n in LOOKUP_NAMES if n in (names or LOOKUP_NAMES) or n in PARTY_LOOKUPS]
+    return {name: from_bundle(bundle, name) for name in wanted}
 
 
 def sources_needed(sources: dict[str, DataFrame], populate_parties: bool) -> set[str]:

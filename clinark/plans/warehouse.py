@@ -21,8 +21,8 @@ from ..operators.facts import FACTS, build_event_fact
 from ..operators.features import encounter_features
 from ..operators.joins import hot_keys
 from ..operators.labels import readmission_label
-from ..operators.lookups import (CODE_LOOKUPS, LABEL_LOOKUPS, LOOKUP_NAMES, PARTY_LOOKUPS, build_lookups,
-                                 from_bundle, to_bundle)
+from ..operators.lookups import (CODE_LOOKUPS, LABEL_LOOKUPS, LOOKUP_NAMES, PARTY_LOOKUPS, build_lookup_bundle,
+                                 from_bundle)
 from ..sources.scratch import materialize
 from ..sources.store import StagedTable, TableStore
 
@@ -113,10 +113,14 @@ def validate(tables: dict[str, DataFrame]) -> dict[str, int]:
     scratch folder; the three checks then read only that.
     """
     profile = materialize(quality.key_profile(tables), "key_profile")
-    unique = quality.check_unique(tables, profile=profile).count()
-    nulls = quality.check_not_null(tables, profile=profile).agg(F.sum("nulls")).collect()[0][0] or 0
-    references = quality.check_references(tables, profile=profile).count()
-    return {"unique": int(unique), "not_null": int(nulls), "references": int(references)}
+    unique = quality.check_unique(tables, profile=profile).select(F.lit("unique").alias("rule"),
+                                                                  F.lit(1).alias("n"))
+    nulls = quality.check_not_null(tables, profile=profile).select(F.lit("not_null").alias("rule"),
+                                                                   F.col("nulls").alias("n"))
+    references = quality.check_references(tables, profile=profile).select(F.lit("references").alias("rule"),
+                                                                          F.lit(1).alias("n"))
+    counts = dict(unique.unionByName(nulls).unionByName(references).groupBy("rule").agg(F.sum("n")).collect())
+    return {rule: int(counts.get(rule) or 0) for rule in ("unique", "not_null", "references")}
 
 
 def build_warehouse(spark: SparkSession, sources: dict[str, DataFrame], store: TableStore,
@@ -130,7 +134,7 @@ def build_warehouse(spark: SparkSession, sources: dict[str, DataFrame], store: T
     stager = _Stager(store)
     quarantine = stager.put("conflicting_ids",
                             staging_conflicts(sources["patients"], sources["encounters"]), layer=QUARANTINE)
-    bundle = stager.put(LOOKUP_BUNDLE, to_bundle(build_lookups(sources, populate_parties=populate_parties)),
+    bundle = stager.put(LOOKUP_BUNDLE, build_lookup_bundle(sources, populate_parties=populate_parties),
                         layer=CLINICAL)
     tables: dict[str, DataFrame] = {name: from_bundle(bundle, name) for name in LOOKUP_NAMES}
     lookup_rows = dict(bundle.groupBy("lookup").count().collect())
@@ -181,9 +185,9 @@ def load_encounter_increment(spark: SparkSession, warehouse: Warehouse, delivery
     appended: dict[str, int] = {}
     sources = {"encounters": delivery}
     names = tuple(n for n in ENCOUNTER_LOOKUPS if populate_parties or n not in PARTY_LOOKUPS)
-    added = build_lookups(sources, existing=current, populate_parties=populate_parties, only_new=True,
-                          names=names)
-    path = store.append(CLINICAL, LOOKUP_BUNDLE, to_bundle({name: added[name] for name in names}))
+    added = build_lookup_bundle(sources, existing=store.read(CLINICAL, LOOKUP_BUNDLE),
+                                populate_parties=populate_parties, only_new=True, names=names)
+    path = store.append(CLINICAL, LOOKUP_BUNDLE, added)
     for name, count in spark.read.parquet(path).groupBy("lookup").count().collect():
         appended[name] = count
     for name in names:
