@@ -154,6 +154,20 @@ def ingest_staging(spark: SparkSession, source_dir: str, store: TableStore,
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def ingest_directory(spark: SparkSession, source_dir: str, store: TableStore, fmt: str = "csv",
+                     layer: str = "staging", **options) -> DataFrame:
+    """Stage every ``*.<fmt>`` file directly in ``source_dir`` as a table named by its stem.
+
+    Declared extracts get their declared schema, other files keep the
+    header's names with inferred types.  Not recursive; fails when the folder
+    holds no such file.
+    """
+    names = tuple(find_extracts(spark, source_dir, fmt))
+    if not names:
+        raise FileNotFoundError(f"no *.{fmt} file in {source_dir}")
+    return ingest_staging(spark, source_dir, store, names=names, fmt=fmt, layer=layer, **options)
+
+
 def read_staging(store: TableStore, names: tuple[str, ...] = CLINICAL_EXTRACTS,
                  layer: str = "staging") -> dict[str, DataFrame]:
     return {name: store.read(layer, name) for name in names}
