@@ -124,3 +124,31 @@ def test_planted_signal_is_recovered(spark):
     model = training.fit_logistic(train, {"C": 1.0})
     auc = evaluation.roc_auc_value(training.class_one_probability(model, test), "label", "probability")
     assert auc > 0.7
+
+
+def test_stream_scores_equal_batch_scores(spark):
+    from clinark.scoring.score import score_requests
+    from clinark.streaming.scoring import rejected_output, run_scoring_stream
+
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(200, 22))
+    y = (rng.random(200) < 0.3).astype(float)
+    train = spark.createDataFrame([(Vectors.dense(r.tolist()), float(v)) for r, v in zip(x, y)],
+                                  ["features", "label"])
+    model = training.fit_logistic(train, {"C": 1.0})
+    root = tempfile.mkdtemp(prefix="stream-")
+    mapping = spark.createDataFrame([("gender", "m", 1), ("race", "white", 2)],
+                                    "dimension string, label string, key int")
+    save_champion(model, mapping, None, f"{root}/champion")
+    requests = spark.createDataFrame([(i, f"2024-01-0{1 + i % 5} 10:00:00", body) for i, body in BODIES],
+                                     "request_id bigint, received_at string, body string") \
+        .selectExpr("request_id", "cast(received_at as timestamp) received_at", "body")
+    requests.union(requests.limit(2)).coalesce(1).write.parquet(f"{root}/requests")
+    saved = load_champion(spark, f"{root}/champion")
+    source = spark.read.parquet(f"{root}/requests")
+    batch, rejected = score_requests(saved.model, saved.mappings, source)
+    streamed = run_scoring_stream(spark, f"{root}/requests", f"{root}/champion", f"{root}/out")
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+    assert rejected_output(spark, f"{root}/out").count() == rejected.count()
+    again = run_scoring_stream(spark, f"{root}/requests", f"{root}/champion", f"{root}/out")
+    assert again.count() == batch.count() and batch.count() + rejected.count() == source.count()
