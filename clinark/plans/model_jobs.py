@@ -206,3 +206,13 @@ def explain_trees(spark: SparkSession, source_dir: str) -> DataFrame:
     tuned, _ = context.tuning_results(spark, source_dir)
     boosted = next(t for t in tuned if t.family == "boosted_trees")
     return tree_attributions(boosted.model, _test_rows(spark, source_dir))
+
+
+def calibration_by_decile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Champion calibration on the test rows: per probability decile, mean predicted against observed rate."""
+    saved = context.champion(spark, source_dir)
+    test = _test_rows(spark, source_dir)
+    scored = score_feature_rows(saved.model, test).join(
+        test.select("encounter_key", F.when(F.col("readmitted"), 1.0).otherwise(0.0).alias("label")),
+        "encounter_key", "inner")
+    return evaluation.calibration_by_decile(scored, "label", "readmission_probability")

@@ -152,3 +152,14 @@ def test_stream_scores_equal_batch_scores(spark):
     assert rejected_output(spark, f"{root}/out").count() == rejected.count()
     again = run_scoring_stream(spark, f"{root}/requests", f"{root}/champion", f"{root}/out")
     assert again.count() == batch.count() and batch.count() + rejected.count() == source.count()
+
+
+def test_calibration_bins_cover_every_row(spark):
+    rng = random.Random(2)
+    rows = [(float(rng.random() < p), p) for p in (rng.random() for _ in range(1000))]
+    scored = spark.createDataFrame(rows, "label double, probability double")
+    out = {r.bin: r for r in evaluation.calibration_by_decile(scored).collect()}
+    assert sorted(out) == list(range(1, 11))
+    assert sum(r.rows for r in out.values()) == 1000
+    assert all(abs(r.gap) < 0.2 for r in out.values())
+    assert out[1].mean_predicted < out[10].mean_predicted
