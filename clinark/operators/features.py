@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import age_years, code_equals, code_prefix, has_keyword
-from .joins import maybe_broadcast
+from .joins import hot_keys, maybe_broadcast, split_hot_join
 
 # Chronic-condition flags: feature name -> rule on the diagnosis code
 # ("=" exact match, "^" case-sensitive prefix), in model order.
@@ -123,9 +123,11 @@ def encounter_features(encounter_dim: DataFrame, patient_dim: DataFrame, lookups
                                lookup_rows.get("procedure_dim"))
     pat = patient_dim.select(F.col("patient_key").alias("_pk"), "birthdate", "gender_key", "race_key",
                              "ethnicity_key")
-    spine = (encounter_dim.select("encounter_key", "patient_key", F.col("start_date").alias("encounter_start"),
+    visits = encounter_dim.select("encounter_key", "patient_key", F.col("start_date").alias("encounter_start"),
                                   F.col("end_date").alias("encounter_end"))
-             .join(pat, F.col("patient_key") == F.col("_pk"), "inner"))
+    # A patient with a large share of all visits joins a broadcast copy of its own row.
+    hot = hot_keys(encounter_dim.select("patient_key"), "patient_key")
+    spine = split_hot_join(visits, pat, "patient_key", "_pk", hot, "inner")
     table = (spine.join(dx, "encounter_key", "left").join(meds, "encounter_key", "left")
              .join(procs, "encounter_key", "left").join(label, "encounter_key", "left"))
     filled = []
