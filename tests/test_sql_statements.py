@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from clinark.plans import jobs, model_jobs
-from clinark.plans.reference_sql import statement, statement_names
+from clinark.plans.statements import statement, statement_names
 
 from compare import assert_same
 from conftest import data_dir
