@@ -16,6 +16,7 @@ from ..operators import dimensions, facts, features, labels, quality, reports
 from ..operators.keys import assign_keys
 from ..operators.lookups import PARTY_LOOKUPS, build_lookups, party_members
 from ..sources.extracts import CLINICAL_EXTRACTS, ingest_staging as ingest_extracts
+from ..session import apply_defaults
 from . import context
 from .sql import run_query
 from .warehouse import (FACT_NAMES, WAREHOUSE_TABLES, Warehouse, load_encounter_increment, refresh_features,
@@ -238,6 +239,7 @@ def staging_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, source_dir: str, n: int = 2) -> DataFrame:
     """A couple of raw rows of each extract, every delivered column included."""
+    apply_defaults(spark)
     frames = {name: spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet") for name in CLINICAL_EXTRACTS}
     return quality.preview_rows(frames, n)
 
