@@ -78,3 +78,17 @@ def test_staged_versions_are_invisible_until_commit_and_forks_are_isolated(spark
     fork.append("l", "t", spark.range(2))
     assert fork.read("l", "t").count() == 12 and store.read("l", "t").count() == 10
     assert F is not None
+
+
+def test_publish_checks_catch_repeated_keys_and_dangling_references(spark):
+    from clinark.plans.warehouse import validate
+
+    store = TableStore(spark, tempfile.mkdtemp(prefix="wh-"))
+    build_warehouse(spark, _small_sources(spark), store)
+    tables = Warehouse(store).tables()
+    assert validate(tables) == {"unique": 0, "not_null": 0, "references": 0}
+    broken = dict(tables)
+    broken["patient_dim"] = tables["patient_dim"].unionByName(tables["patient_dim"].limit(1))
+    broken["diagnosis_fact"] = tables["diagnosis_fact"].withColumn("encounter_key", F.lit(999).cast("bigint"))
+    problems = validate(broken)
+    assert problems["unique"] >= 2 and problems["references"] == 1 and problems["not_null"] == 0
