@@ -172,9 +172,11 @@ def is_toxic(score: Column) -> Column:
 
 
 def remove_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The documents scored as clean, with their columns unchanged.
+    """The documents scored as clean, with their columns unchanged; every row is judged by its own text."""
+    at = docs.columns.index("text")
 
-    A row without an id stays.  If an id is repeated, one toxic text removes all its rows.
-    """
-    toxic = score_toxicity(docs, model).filter(is_toxic(F.col("score"))).select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([model.score(t) < TOXIC_FROM for t in utf8_texts(batch.column(at))], pa.bool_()))
+
+    return docs.mapInArrow(clean, docs.schema)
