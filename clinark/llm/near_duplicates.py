@@ -197,7 +197,7 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     likely = (classes.select("doc_id", "bits", F.explode("bands").alias("band"))
               .repartition("band").sortWithinPartitions("band").mapInArrow(_likely_links, "a long, b long"))
     cells = _cells(connected_components(likely))
-    true = (texts.join(cells, texts.doc_id == cells.id).select("cell", "doc_id", "text")
+    true = (texts.join(cells.hint("merge"), texts.doc_id == cells.id).select("cell", "doc_id", "text")
             .repartition("cell").sortWithinPartitions("cell").mapInArrow(_true_links, "a long, b long"))
     found = connected_components(true.union(members.filter("doc_id <> name")))
     return (sketches.select("doc_id", "n_shingles").join(found, F.col("doc_id") == F.col("id"), "left")
@@ -211,4 +211,4 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     The smallest id of a group stays, with all rows that carry it.
     """
     gone = find_near_duplicates(docs).filter("NOT kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(gone.hint("merge"), "doc_id", "left_anti").select(docs.columns)
