@@ -59,7 +59,7 @@ def train_logistic(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per C: mean five-fold hard-label AUC and the test AUC of the model refit on all training rows."""
     train, test = training.training_sets(_features(spark, source_dir))
     try:
-        results = training.evaluate_grid("logistic", train, test, training.logistic_grid())
+        results = training.evaluate_grid("logistic", train, test, training.logistic_grid(), refit_all=True)
     finally:
         train.unpersist()
         test.unpersist()
@@ -67,29 +67,28 @@ def train_logistic(spark: SparkSession, source_dir: str) -> DataFrame:
                                  "c double, cv_score double, test_auc double")
 
 
-def _grid_frame(spark: SparkSession, tuned) -> DataFrame:
-    rows = []
-    for family in tuned:
-        for result in family.grid:
-            best = result is family.best
-            rows.append((family.family, json.dumps(result.params, sort_keys=True), result.cv_score,
-                         [float(s) if s is not None else None for s in result.fold_scores], best,
-                         result.test_auc))
-    return spark.createDataFrame(rows, "family string, params string, cv_score double, fold_scores array<double>, "
+def _tuned_family(spark: SparkSession, source_dir: str, family: str) -> DataFrame:
+    """A family's grid points with their fold scores, and the best one's test AUC."""
+    train, test = training.training_sets(_features(spark, source_dir))
+    try:
+        tuned = training.tune_family(family, train, test)
+    finally:
+        train.unpersist()
+        test.unpersist()
+    rows = [(json.dumps(r.params, sort_keys=True), r.cv_score, r.fold_scores, r is tuned.best, r.test_auc)
+            for r in tuned.grid]
+    return spark.createDataFrame(rows, "params string, cv_score double, fold_scores array<double>, "
                                        "best boolean, test_auc double")
 
 
 def grid_search_cv(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every grid point of both families: five-fold scores, and the test AUC of its refit; the best flagged."""
-    tuned, _ = context.tuning_results(spark, source_dir)
-    return _grid_frame(spark, tuned)
+    """Every grid point of logistic regression by five-fold cross-validation, the best refit on all training rows."""
+    return _tuned_family(spark, source_dir, "logistic")
 
 
 def train_boosted(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The 16-point boosted-tree grid with cross-validated and held-out quality."""
-    tuned, _ = context.tuning_results(spark, source_dir)
-    boosted = [t for t in tuned if t.family == "boosted_trees"]
-    return _grid_frame(spark, boosted).drop("family")
+    """The 16-point boosted-tree grid with cross-validated quality, and held-out quality of the best point."""
+    return _tuned_family(spark, source_dir, "boosted_trees")
 
 
 def stratified_folds(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -200,12 +199,20 @@ def explain_champion(spark: SparkSession, source_dir: str) -> DataFrame:
         "encounter_key", "feature", "value", "contribution", "mean_abs", "rank")
 
 
+# The boosted-tree model explained on its own, without tuning.
+EXPLAINED_TREES = {"trees": 100, "depth": 3, "rate": 0.1, "subsample": 1.0}
+
+
 def explain_trees(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Path-dependent tree attributions of the tuned boosted-tree model on the test rows."""
+    """Path-dependent tree attributions of one boosted-tree model on the test rows."""
     from ..models.treeshap import explain_trees as tree_attributions
-    tuned, _ = context.tuning_results(spark, source_dir)
-    boosted = next(t for t in tuned if t.family == "boosted_trees")
-    return tree_attributions(boosted.model, _test_rows(spark, source_dir))
+    train, test = training.training_sets(_features(spark, source_dir))
+    try:
+        model = training.fit_boosted(train, EXPLAINED_TREES)
+    finally:
+        train.unpersist()
+        test.unpersist()
+    return tree_attributions(model, _test_rows(spark, source_dir))
 
 
 def calibration_by_decile(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -99,6 +99,9 @@ def _extractions(field: str) -> list[Column]:
     return out
 
 
+END_MARK = "#end#"
+
+
 def _validated(requests: DataFrame, body_col: str = "body") -> DataFrame:
     """Requests with the 22 parsed fields and ``errors`` (empty when accepted).
 
@@ -107,7 +110,11 @@ def _validated(requests: DataFrame, body_col: str = "body") -> DataFrame:
     only combine column references, which keeps the generated code of the
     fused stage small enough to compile.
     """
-    parsed_body = requests.withColumn("_v", F.try_parse_json(F.col(body_col)))
+    # The parser stops after the first value, so the body is read as the first
+    # of two list items: text behind it breaks the list or moves the second.
+    listed = requests.withColumn("_list", F.try_parse_json(F.concat(F.lit("["), body_col, F.lit(f',"{END_MARK}"]'))))
+    alone = (F.try_variant_get("_list", "$[1]", "string") == END_MARK) & F.variant_get("_list", "$[2]", "variant").isNull()
+    parsed_body = listed.withColumn("_v", F.when(alone, F.variant_get("_list", "$[0]", "variant"))).drop("_list")
     per_field = parsed_body.select(
         *requests.columns,
         F.coalesce(_json_type(F.col("_v")).startswith("OBJECT"), F.lit(False)).alias("_is_object"),

@@ -163,3 +163,43 @@ def test_calibration_bins_cover_every_row(spark):
     assert sum(r.rows for r in out.values()) == 1000
     assert all(abs(r.gap) < 0.2 for r in out.values())
     assert out[1].mean_predicted < out[10].mean_predicted
+
+
+def test_bodies_with_text_behind_the_object_are_rejected(spark):
+    # Made-up bodies that hold more than one JSON object.
+    bodies = ['{"age": 4} junk', '{"age": 4}{"age": 5}', '{"age": 4}]', '{"age": 4},"#end#"', '{"age": 4}, {}', "", None, "[4]"]
+    df = spark.createDataFrame([*enumerate(bodies), (99, ' {"age": 4}\n')], "request_id bigint, body string")
+    accepted, rejected = parse_requests(df)
+    assert [(r.request_id, r.age) for r in accepted.collect()] == [(99, 4)]
+    assert {r.request_id: r.errors for r in rejected.collect()} == {i: ["body"] for i in range(len(bodies))}
+
+
+def test_shorter_boosted_model_equals_a_fit_of_that_length(spark):
+    rng = random.Random(6)
+    rows = [(Vectors.dense([x := rng.random(), rng.random()]), float(rng.random() < x)) for _ in range(200)]
+    df = spark.createDataFrame(rows, ["features", "label"]).coalesce(1).cache()
+    point = {"depth": 2, "rate": 0.1, "subsample": 0.8}
+    cut = training.shorter(training.fit_boosted(df, point | {"trees": 6}), 3)
+    own = training.fit_boosted(df, point | {"trees": 3})
+    assert cut.getNumTrees == 3
+    assert [r.probability for r in cut.transform(df).collect()] == [r.probability for r in own.transform(df).collect()]
+
+
+def test_champion_has_the_higher_test_auc_and_logistic_wins_ties():
+    def tuned(family, auc):
+        return training.Tuned(family, None, None, auc, [])
+
+    assert training.choose_champion([tuned("logistic", 0.7), tuned("boosted_trees", 0.7)]).family == "logistic"
+    assert training.choose_champion([tuned("logistic", 0.6), tuned("boosted_trees", 0.7)]).family == "boosted_trees"
+    assert training.choose_champion([tuned("logistic", None), tuned("boosted_trees", 0.1)]).family == "boosted_trees"
+
+
+def test_tuning_refits_the_best_point_alone(spark):
+    rng = random.Random(8)
+    rows = [(Vectors.dense([x := rng.random(), rng.random()]), float(rng.random() < x), i % 2) for i in range(200)]
+    df = spark.createDataFrame(rows, ["features", "label", "fold"]).coalesce(1).cache()
+    grid = [{"trees": t, "depth": 2, "rate": 0.1, "subsample": 1.0} for t in (2, 4)]
+    results = training.evaluate_grid("boosted_trees", df, df, grid, folds=2)
+    assert [len(r.fold_scores) for r in results] == [2, 2]
+    best = training.best_of(results)
+    assert [r.test_auc is not None for r in results] == [r is best for r in results]
