@@ -66,8 +66,8 @@ def star_join_procedures(procedure_fact: DataFrame, encounter_dim: DataFrame, pa
     enc = encounter_dim.select("encounter_key", "encounter_id", F.col("start_date").alias("encounter_start"))
     pat = patient_dim.select(F.col("patient_key").alias("_pk"), "patient_id")
     codes = procedure_dim.select(F.col("procedure_key").alias("_ck"), "code", "description")
-    joined = (procedure_fact.join(enc, "encounter_key", "inner")
-              .join(pat, F.col("patient_key") == F.col("_pk"), "inner")
+    hot = hot_keys(procedure_fact.select("patient_key"), "patient_key")
+    joined = (split_hot_join(procedure_fact.join(enc, "encounter_key", "inner"), pat, "patient_key", "_pk", hot, "inner")
               .join(maybe_broadcast(codes, known_rows=lookup_rows), F.col("procedure_key") == F.col("_ck"), "inner"))
     return joined.select("procedure_fact_key", "encounter_id", "patient_id", "code", "description",
                          "procedure_start_date", "encounter_start")

@@ -102,8 +102,9 @@ def procedure_features(procedure_fact: DataFrame, procedure_dim: DataFrame,
 def age_at_encounter(encounter_dim: DataFrame, patient_dim: DataFrame) -> DataFrame:
     """``(encounter_key, age_at_encounter)``: completed years at the encounter's start."""
     pat = patient_dim.select(F.col("patient_key").alias("_pk"), "birthdate")
-    joined = encounter_dim.select("encounter_key", "patient_key", "start_date").join(
-        pat, F.col("patient_key") == F.col("_pk"), "left")
+    hot = hot_keys(encounter_dim.select("patient_key"), "patient_key")
+    joined = split_hot_join(encounter_dim.select("encounter_key", "patient_key", "start_date"), pat,
+                            "patient_key", "_pk", hot, "left")
     return joined.select("encounter_key", age_years("start_date", "birthdate").alias("age_at_encounter"))
 
 

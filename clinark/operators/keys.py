@@ -2,91 +2,41 @@
 
 A plain ``row_number()`` over an un-partitioned window would rank every row
 in one task, and ``monotonically_increasing_id`` changes with the partition
-layout.  Instead the first ordering column is cut into ranges whose bounds
-come from a bounded sample and are then held as literals; each range is
-counted, and a key is the running count of all earlier ranges plus a
-``row_number`` within its own range.  Ranges are ordered, so the result equals
-a global rank by the ordering columns; the bounds only decide balance, never
-the keys.
+layout.  Instead the rows are range-partitioned by all ordering columns and
+written once with the number of their range.  A key is the count of all rows in
+earlier ranges plus the row's rank within its own.  Ranges are ordered, so the
+result equals a global rank by the ordering columns; where they are cut only
+decides balance, never the keys.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..sources.scratch import materialize as write_once
-
-# A single range (one task) is used up to this many rows.
-SINGLE_RANGE_MAX_ROWS = 2_000_000
-# Target rows per range when the input is larger.
-ROWS_PER_RANGE = 1_000_000
-# Upper bound on the sample pulled to the driver to choose range bounds.
-SAMPLE_ROWS = 20_000
-
-
-def _range_index(c: Column, bounds: list) -> Column:
-    """Index of the range holding ``c``: the number of bounds <= c.
-
-    A balanced tree of comparisons (depth log2 of the bound count) keeps the
-    expression small; NULL goes to the last range (NULLs sort last).
-    """
-    def build(lo: int, hi: int) -> Column:
-        # Values in this subtree have index in [lo, hi].
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2  # value >= bounds[mid - 1]  <=>  index >= mid
-        return F.when(c >= F.lit(bounds[mid - 1]), build(mid, hi)).otherwise(build(lo, mid - 1))
-
-    return F.when(c.isNull(), F.lit(len(bounds))).otherwise(build(0, len(bounds)))
-
-
-def _order_spec(order_cols: list[str]) -> list[Column]:
-    return [F.col(c).asc_nulls_last() for c in order_cols]
+from ..sources.scratch import materialize
 
 
 def assign_keys(df: DataFrame, order_cols: list[str] | str, key_col: str, offset: int = 0,
-                key_type: str = "bigint", single_range_max: int = SINGLE_RANGE_MAX_ROWS,
-                rows_per_range: int = ROWS_PER_RANGE, seed: int = 17,
-                materialize: bool = True) -> DataFrame:
+                key_type: str = "bigint", ranges: int | None = None) -> DataFrame:
     """Add ``key_col`` = ``offset`` + dense rank (1, 2, ...) by ``order_cols``.
 
     ``df`` must hold distinct rows under ``order_cols`` (ties would be broken
     arbitrarily).  Order is ascending with NULLs last; strings compare in
-    binary (UTF-8 byte) order.  The rows are read up to three times (count,
-    range counts, numbering), so by default they are first written to the
-    shared checkpoint folder: the (possibly expensive) lineage runs once and
-    later reads survive the loss of an executor.
+    binary (UTF-8 byte) order.  There are as many ranges as shuffle partitions
+    unless ``ranges`` says otherwise.
     """
     order_cols = [order_cols] if isinstance(order_cols, str) else list(order_cols)
-    if materialize:
-        df = write_once(df, key_col)
-    n = df.count()
-    if n <= single_range_max:
-        # Bounded by ``single_range_max`` rows: one task ranks them all.
-        window = Window.orderBy(*_order_spec(order_cols))
-        return df.withColumn(key_col, (F.lit(offset) + F.row_number().over(window)).cast(key_type))
-
-    lead = order_cols[0]
-    fraction = min(1.0, SAMPLE_ROWS / n)
-    sample = [r[0] for r in df.select(lead).where(F.col(lead).isNotNull())
-              .sample(False, fraction, seed).limit(2 * SAMPLE_ROWS).collect()]
-    sample.sort()
-    ranges = max(2, -(-n // rows_per_range))
-    bounds = sorted({sample[(i * len(sample)) // ranges] for i in range(1, ranges)}) if sample else []
-
-    ranged = df.withColumn("_range", _range_index(F.col(lead), bounds))
-    counts = dict(ranged.groupBy("_range").count().collect())
-    starts, running = [], offset
-    for index in range(len(bounds) + 1):
-        starts.append(running)
-        running += counts.get(index, 0)
-    start_of = F.element_at(F.array(*[F.lit(s).cast("bigint") for s in starts]), F.col("_range") + 1)
-    window = Window.partitionBy("_range").orderBy(*_order_spec(order_cols))
-    return (ranged.withColumn(key_col, (start_of + F.row_number().over(window)).cast(key_type))
-            .drop("_range"))
+    order = [F.col(c).asc_nulls_last() for c in order_cols]
+    dealt = df.repartitionByRange(ranges, *order) if ranges else df.repartitionByRange(*order)
+    ranged = materialize(dealt.withColumn("_range", F.spark_partition_id()), key_col)
+    # One row per range, so one task can add them up and every task can hold them.
+    starts = ranged.groupBy("_range").count().select(
+        "_range", (F.sum("count").over(Window.orderBy("_range")) - F.col("count")).alias("_before"))
+    rank = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return (ranged.withColumn("_rank", rank).join(F.broadcast(starts), "_range")
+            .withColumn(key_col, (F.lit(offset) + F.col("_before") + F.col("_rank")).cast(key_type))
+            .select(*df.columns, key_col))
 
 
 def max_key(df: DataFrame | None, key_col: str) -> int:
@@ -95,8 +45,3 @@ def max_key(df: DataFrame | None, key_col: str) -> int:
         return 0
     value = df.agg(F.max(key_col)).collect()[0][0]
     return int(value) if value is not None else 0
-
-
-def bisect_range(bounds: list, value) -> int:
-    """Driver-side twin of the range index, for tests."""
-    return bisect_right(bounds, value)

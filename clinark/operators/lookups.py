@@ -11,15 +11,11 @@ binary order of the value, and existing members never move.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.scratch import materialize as write_once
-from .joins import not_in_target
-from .keys import assign_keys, max_key
+from .keys import assign_keys
 
-# A lookup with at most this many new members is numbered in one task.
-SINGLE_LOOKUP_TASK_ROWS = 2_000_000
 BUNDLE_SCHEMA = "lookup string, key int, code string, description string"
 
 UNKNOWN = "Unknown"
@@ -55,81 +51,6 @@ def key_column(lookup_name: str) -> str:
     return lookup_name[: -len("_dim")] + "_key"
 
 
-def seed_unknown(spark: SparkSession, key_col: str, with_code: bool) -> DataFrame:
-    """The key-0 member alone."""
-    if with_code:
-        return spark.createDataFrame([(0, UNKNOWN, UNKNOWN)],
-                                     f"{key_col} int, code string, description string")
-    return spark.createDataFrame([(0, UNKNOWN)], f"{key_col} int, description string")
-
-
-def build_label_lookup(values: DataFrame, value_col: str, key_col: str,
-                       existing: DataFrame | None = None, only_new: bool = False) -> DataFrame:
-    """Lookup of the distinct non-NULL ``value_col`` values, compared exactly.
-
-    A value equal to ``'Unknown'`` is the seeded key-0 member.  With
-    ``existing`` (a lookup of the same shape) only values it lacks are added.
-    """
-    spark = values.sparkSession
-    current = existing if existing is not None else seed_unknown(spark, key_col, with_code=False)
-    new_values = (values.select(F.col(value_col).alias("description"))
-                  .where(F.col("description").isNotNull()).distinct())
-    new_values = not_in_target(new_values, current, {"description": "description"})
-    keyed = assign_keys(new_values, "description", key_col, offset=max_key(current, key_col), key_type="int")
-    if only_new:
-        return keyed.select(key_col, "description")
-    return current.select(key_col, "description").unionByName(keyed.select(key_col, "description"))
-
-
-def build_code_lookup(events: DataFrame, code_col: str, description_col: str, key_col: str,
-                      existing: DataFrame | None = None, require_col: str | None = None,
-                      only_new: bool = False) -> DataFrame:
-    """Lookup of the distinct non-NULL codes with one canonical description.
-
-    The description is the smallest non-NULL one (binary order) among the
-    code's rows, NULL when all are NULL.  Codes compare exactly; ``'Unknown'``
-    is the key-0 member.  ``require_col`` keeps only rows where that column is
-    not NULL.  With ``existing`` only codes it lacks are added.
-    """
-    spark = events.sparkSession
-    current = existing if existing is not None else seed_unknown(spark, key_col, with_code=True)
-    rows = events.where(F.col(code_col).isNotNull())
-    if require_col:
-        rows = rows.where(F.col(require_col).isNotNull())
-    codes = (rows.groupBy(F.col(code_col).alias("code"))
-             .agg(F.min(description_col).alias("description")))
-    codes = not_in_target(codes, current, {"code": "code"})
-    keyed = assign_keys(codes, "code", key_col, offset=max_key(current, key_col), key_type="int")
-    if only_new:
-        return keyed.select(key_col, "code", "description")
-    return current.select(key_col, "code", "description").unionByName(
-        keyed.select(key_col, "code", "description"))
-
-
-def build_lookup(name: str, sources: dict[str, DataFrame], existing: DataFrame | None = None,
-                 populate_parties: bool = False, only_new: bool = False) -> DataFrame:
-    """Build (or extend) one of the twelve lookups by name from the extracts.
-
-    With ``only_new`` just the members added to ``existing`` are returned.
-    """
-    key_col = key_column(name)
-    if name in LABEL_LOOKUPS:
-        extract, column = LABEL_LOOKUPS[name]
-        return build_label_lookup(sources[extract], column, key_col, existing, only_new)
-    if name in CODE_LOOKUPS:
-        extract, code_col, description_col, require_col = CODE_LOOKUPS[name]
-        return build_code_lookup(sources[extract], code_col, description_col, key_col,
-                                 existing, require_col, only_new)
-    if name in PARTY_LOOKUPS:
-        if populate_parties:
-            return build_label_lookup(sources["encounters"], PARTY_LOOKUPS[name], key_col, existing, only_new)
-        spark = sources["encounters"].sparkSession
-        if only_new:
-            return seed_unknown(spark, key_col, with_code=False).limit(0)
-        return existing if existing is not None else seed_unknown(spark, key_col, with_code=False)
-    raise KeyError(f"unknown lookup {name}")
-
-
 def _candidate_rows(sources: dict[str, DataFrame], names: list[str], populate_parties: bool) -> DataFrame | None:
     """``(lookup, code, description)`` candidate rows, one scan per extract.
 
@@ -175,12 +96,9 @@ def build_lookup_bundle(sources: dict[str, DataFrame], existing: DataFrame | Non
 
     Every extract is scanned once for all of its lookups, and one aggregation
     gives each lookup's distinct codes with their canonical description.  The
-    new members are written once, counted per lookup, and numbered after each
-    lookup's current maximum key in one window partitioned by lookup, which
-    holds a lookup's distinct codes (a code system, not a row count); a lookup
-    with more new members than one task should rank is numbered by the
-    range-based ``assign_keys`` instead.  ``existing`` is a bundle; with
-    ``only_new`` just the added members are returned.
+    new members of all lookups are ranked together by lookup and code, and
+    numbered from there after each lookup's current maximum key.  ``existing``
+    is a bundle; with ``only_new`` just the added members are returned.
     """
     spark = next(iter(sources.values())).sparkSession
     buildable = sources_needed(sources, populate_parties)
@@ -197,23 +115,12 @@ def build_lookup_bundle(sources: dict[str, DataFrame], existing: DataFrame | Non
                 .agg(F.min("description").alias("description")))
     known = present.select("lookup", "code")
     new = distinct.join(F.broadcast(known) if existing is None else known, ["lookup", "code"], "left_anti")
-    new = write_once(new, "lookup_members")
-    sizes = dict(new.groupBy("lookup").count().collect())
-    offsets = {k: int(v or 0) for k, v in present.groupBy("lookup").agg(F.max("key")).collect()}
-    small = [n for n in names if sizes.get(n, 0) <= SINGLE_LOOKUP_TASK_ROWS]
-    parts = []
-    if small:
-        offset_of = F.create_map(*[x for n in small for x in (F.lit(n), F.lit(offsets.get(n, 0)))])
-        window = Window.partitionBy("lookup").orderBy(F.col("code").asc())
-        parts.append(new.where(F.col("lookup").isin(small))
-                     .withColumn("key", (offset_of[F.col("lookup")] + F.row_number().over(window)).cast("int")))
-    for name in names:
-        if name not in small:
-            parts.append(assign_keys(new.where(F.col("lookup") == name), "code", "key",
-                                     offset=offsets.get(name, 0), key_type="int"))
-    keyed = parts[0]
-    for part in parts[1:]:
-        keyed = keyed.unionByName(part)
+    ranked = assign_keys(new, ["lookup", "code"], "rank")
+    # One row per lookup: the rank its new members start at, and its largest key so far.
+    starts = (ranked.groupBy("lookup").agg(F.min("rank").alias("first"))
+              .join(present.groupBy("lookup").agg(F.max("key").alias("latest")), "lookup", "left"))
+    keyed = ranked.join(F.broadcast(starts), "lookup").withColumn(
+        "key", F.coalesce("latest", F.lit(0)) + F.col("rank") - F.col("first") + 1)
     added = keyed.select("lookup", F.col("key").cast("int").alias("key"),
                          F.when(is_code, F.col("code")).alias("code"),
                          F.when(is_code, F.col("description")).otherwise(F.col("code")).alias("description"))

@@ -102,6 +102,24 @@ def readmission_rate_by_payer(features: DataFrame, encounter_dim: DataFrame, pay
                                     "encounters", "readmissions"))
 
 
+def readmission_rate_by_provider(features: DataFrame, encounter_dim: DataFrame, provider_dim: DataFrame,
+                                 providers: DataFrame) -> DataFrame:
+    """Readmission rate per provider key, with name and speciality from the provider reference list.
+
+    An id listed more than once there gets its smallest name.
+    """
+    per_key = (features.select("encounter_key", "readmitted")
+               .join(encounter_dim.select("encounter_key", "provider_key"), "encounter_key", "inner")
+               .groupBy("provider_key").agg(*_rate_columns()))
+    listed = providers.groupBy(F.col("id").alias("description")).agg(
+        F.min(F.struct(F.col("name").alias("provider_name"), "speciality")).alias("listed"))
+    names = (provider_dim.where(F.col("provider_key") != 0).join(listed, "description", "inner")
+             .select(F.col("provider_key").alias("_k"), "listed.*"))
+    joined = per_key.join(maybe_broadcast(names), F.col("provider_key") == F.col("_k"), "left")
+    return _with_rate(joined.select(F.col("provider_key").cast("int").alias("provider_key"), "provider_name",
+                                    "speciality", "encounters", "readmissions"))
+
+
 def encounter_cost_by_class(encounter_dim: DataFrame, encounter_class_dim: DataFrame) -> DataFrame:
     """Cost totals and averages per encounter class, summed in double precision."""
     per_key = encounter_dim.groupBy("encounter_class_key").agg(

@@ -44,11 +44,12 @@ EXTRACT_SCHEMAS: dict[str, T.StructType] = {
 # The five extracts a warehouse build needs, in load order.
 CLINICAL_EXTRACTS = ("patients", "encounters", "conditions", "medications", "procedures")
 
-# Other inputs: a later encounters delivery, the payer reference list and the
-# raw bodies posted to the scoring service.
+# Other inputs: a later encounters delivery, the payer and provider reference
+# lists and the raw bodies posted to the scoring service.
 OTHER_SCHEMAS: dict[str, T.StructType] = {
     "encounter_updates": _schema(*ENCOUNTER_FIELDS),
     "payers": _schema(("id", S), ("name", S), ("ownership", S)),
+    "providers": _schema(("id", S), ("name", S), ("speciality", S)),
     "score_requests": _schema(("request_id", T.LongType()), ("received_at", TS), ("body", S)),
 }
 

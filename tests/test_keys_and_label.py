@@ -8,7 +8,6 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from clinark.operators import keys as key_ops
 from clinark.operators.keys import assign_keys
 from clinark.operators.labels import followup_pairs, readmission_label
 
@@ -16,24 +15,31 @@ D = dt.date
 
 
 @pytest.mark.parametrize("partitions", [1, 3, 7])
-@pytest.mark.parametrize("single_range_max", [10_000, 5])
-def test_keys_equal_global_rank_however_partitioned(spark, partitions, single_range_max):
+@pytest.mark.parametrize("ranges", [None, 1, 9])
+def test_keys_equal_global_rank_however_partitioned(spark, partitions, ranges):
     rng = random.Random(partitions)
     ids = [f"id-{rng.randint(0, 10**6):07d}" for _ in range(60)] + ["", " a", "B", "a", "é"]
     ids = sorted(set(ids))
     rng.shuffle(ids)
     df = spark.createDataFrame([(i,) for i in ids] + [(None,)], "natural_key string").repartition(partitions)
-    keyed = assign_keys(df, "natural_key", "k", offset=100, single_range_max=single_range_max, rows_per_range=7)
+    keyed = assign_keys(df, "natural_key", "k", offset=100, ranges=ranges)
     got = {r.natural_key: r.k for r in keyed.collect()}
     expected = {v: 100 + i + 1 for i, v in enumerate(sorted(ids, key=lambda s: s.encode("utf-8")))}
     expected[None] = 100 + len(ids) + 1
     assert got == expected
 
 
-def test_range_index_matches_bisect():
-    bounds = ["b", "d", "f", "h"]
-    for value in ["a", "b", "c", "d", "e", "g", "h", "z"]:
-        assert key_ops.bisect_range(bounds, value) == sum(1 for b in bounds if b <= value)
+def test_rows_of_one_date_are_dealt_to_several_ranges(spark):
+    df = spark.range(200).select(F.lit("2020-01-01").alias("day"), "id")
+    keyed = assign_keys(df, ["day", "id"], "k", ranges=8)
+    rows = keyed.collect()
+    assert all(r.k == r.id + 1 for r in rows) and len(rows) == 200
+    assert keyed.columns == ["day", "id", "k"]
+    assert len(keyed.inputFiles()) > 4
+
+
+def test_no_rows_get_no_keys(spark):
+    assert assign_keys(spark.range(0), "id", "k").collect() == []
 
 
 def _encounters(spark, rows):
@@ -89,4 +95,3 @@ def test_label_has_no_cartesian_or_unpartitioned_window(spark):
     plan = readmission_label(df)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "SinglePartition" not in plan
-    assert F is not None
