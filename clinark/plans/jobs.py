@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..models import datasets
-from ..operators import dimensions, facts, features, labels, quality, reports
+from ..operators import dimensions, facts, features, history, labels, quality, reports
 from ..operators.keys import assign_keys
 from ..operators.lookups import PARTY_LOOKUPS, build_lookups, party_members
 from ..sources.extracts import CLINICAL_EXTRACTS, ingest_staging as ingest_extracts
@@ -144,6 +144,12 @@ def age_at_encounter(spark: SparkSession, source_dir: str) -> DataFrame:
     return features.age_at_encounter(wh.table("encounter_dim"), wh.table("patient_dim"))
 
 
+def patient_history_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What was known of each encounter's patient when it began."""
+    return history.patient_history_features(_wh(spark, source_dir).table("encounter_dim"),
+                                            diagnosis_features(spark, source_dir))
+
+
 def build_encounter_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """The published per-encounter feature table."""
     return _features(spark, source_dir)
@@ -186,16 +192,28 @@ def readmission_rate_by_condition(spark: SparkSession, source_dir: str) -> DataF
     return reports.readmission_rate_by_condition(_features(spark, source_dir))
 
 
+def _encounters_by_party(spark: SparkSession, source_dir: str, party: str) -> tuple[DataFrame, DataFrame]:
+    """encounter_dim with the party's keys filled in, and the populated lookup they come from."""
+    encounters = context.extract(spark, source_dir, "encounters")
+    lookup = build_lookups({"encounters": encounters}, populate_parties=True, names=(f"{party}_dim",))[f"{party}_dim"]
+    visits = _wh(spark, source_dir).table("encounter_dim")
+    return reports.encounters_with_party_key(visits, encounters, lookup, party), lookup
+
+
 def readmission_rate_by_payer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rates per payer, with payer keys from the populated payer lookup."""
-    wh = _wh(spark, source_dir)
-    encounters = context.extract(spark, source_dir, "encounters")
-    payer_dim = build_lookups({"encounters": encounters}, populate_parties=True, names=("payer_dim",))["payer_dim"]
-    with_payer = reports.encounters_with_party_key(wh.table("encounter_dim"), encounters, payer_dim, "payer")
-    return reports.readmission_rate_by_payer(wh.table("encounter_fact"), with_payer, payer_dim,
+    with_payer, payer_dim = _encounters_by_party(spark, source_dir, "payer")
+    return reports.readmission_rate_by_payer(_features(spark, source_dir), with_payer, payer_dim,
                                              context.extract(spark, source_dir, "payers"))
 
 
+def readmission_rate_by_provider(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rates per provider, with provider keys from the populated provider lookup."""
+    with_provider, provider_dim = _encounters_by_party(spark, source_dir, "provider")
+    return reports.readmission_rate_by_provider(_features(spark, source_dir), with_provider, provider_dim,
+                                                context.extract(spark, source_dir, "providers"))
+
+
 def encounter_cost_by_class(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _wh(spark, source_dir)
     return reports.encounter_cost_by_class(wh.table("encounter_dim"), wh.table("encounter_class_dim"))

@@ -8,7 +8,10 @@ and every job that needs it loads the saved folder.
 from __future__ import annotations
 
 import json
+import uuid
 
+from pyspark.ml import Estimator
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,6 +94,29 @@ def train_boosted(spark: SparkSession, source_dir: str) -> DataFrame:
     return _tuned_family(spark, source_dir, "boosted_trees")
 
 
+# A forest to compare the built-in families with; of equally good points the first, smallest one wins.
+FOREST_GRID = [{"numTrees": trees, "maxDepth": depth} for depth in (3, 6) for trees in (50, 100)]
+
+
+def tune_custom_estimator(spark: SparkSession, source_dir: str, estimator: Estimator | None = None,
+                          grid: list[dict] | None = None, save_to: str | None = None) -> DataFrame:
+    """Tune a classifier and grid of the caller's, by default a random forest, and save the best model.
+
+    ``save_to`` names a new folder for the model; by default it is one of this application's.
+    """
+    estimator = estimator or RandomForestClassifier(featuresCol="features", labelCol="label", seed=training.SEED)
+    train, test = training.training_sets(_features(spark, source_dir))
+    try:
+        tuned = training.tune_estimator(estimator, train, test, grid or FOREST_GRID)
+    finally:
+        train.unpersist()
+        test.unpersist()
+    tuned.model.write().save(save_to or f"{context.work_store(spark, source_dir, 'models').root}/custom-{uuid.uuid4().hex}")
+    rows = [(r.params.get("numTrees"), r.params.get("maxDepth"), r.cv_score, r is tuned.best, r.test_auc)
+            for r in tuned.grid]
+    return spark.createDataFrame(rows, "num_trees int, max_depth int, cv_score double, best boolean, test_auc double")
+
+
 def stratified_folds(spark: SparkSession, source_dir: str) -> DataFrame:
     train, _ = datasets.temporal_split(_features(spark, source_dir))
     return datasets.stratified_folds(train)

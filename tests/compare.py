@@ -9,8 +9,8 @@ from decimal import Decimal
 
 import duckdb
 
-VIEWS = ("patients", "encounters", "conditions", "medications", "procedures", "payers", "encounter_updates",
-         "score_requests")
+VIEWS = ("patients", "encounters", "conditions", "medications", "procedures", "payers", "providers",
+         "encounter_updates", "score_requests")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
