@@ -60,17 +60,18 @@ def build_event_fact(fact_name: str, events: DataFrame, patient_dim: DataFrame,
     return keyed if existing is None or only_new else existing.select(*fact_columns(fact_name)).unionByName(keyed)
 
 
-def star_join_procedures(procedure_fact: DataFrame, encounter_dim: DataFrame, patient_dim: DataFrame,
-                         procedure_dim: DataFrame, lookup_rows: int | None = None) -> DataFrame:
-    """Procedure facts with their encounter id and start, patient id and code text."""
+def star_join(fact_name: str, fact: DataFrame, encounter_dim: DataFrame, patient_dim: DataFrame,
+              code_lookup: DataFrame, lookup_rows: int | None = None) -> DataFrame:
+    """A fact's rows with their encounter id and start, patient id and code text."""
+    _, _, key_col, prefix = FACTS[fact_name]
     enc = encounter_dim.select("encounter_key", "encounter_id", F.col("start_date").alias("encounter_start"))
     pat = patient_dim.select(F.col("patient_key").alias("_pk"), "patient_id")
-    codes = procedure_dim.select(F.col("procedure_key").alias("_ck"), "code", "description")
-    hot = hot_keys(procedure_fact.select("patient_key"), "patient_key")
-    joined = (split_hot_join(procedure_fact.join(enc, "encounter_key", "inner"), pat, "patient_key", "_pk", hot, "inner")
-              .join(maybe_broadcast(codes, known_rows=lookup_rows), F.col("procedure_key") == F.col("_ck"), "inner"))
-    return joined.select("procedure_fact_key", "encounter_id", "patient_id", "code", "description",
-                         "procedure_start_date", "encounter_start")
+    codes = code_lookup.select(F.col(key_col).alias("_ck"), "code", "description")
+    hot = hot_keys(fact.select("patient_key"), "patient_key")
+    joined = (split_hot_join(fact.join(enc, "encounter_key", "inner"), pat, "patient_key", "_pk", hot, "inner")
+              .join(maybe_broadcast(codes, known_rows=lookup_rows), F.col(key_col) == F.col("_ck"), "inner"))
+    return joined.select(f"{fact_name}_key", "encounter_id", "patient_id", "code", "description",
+                         f"{prefix}_start_date", "encounter_start")
 
 
 def encounters_with_events(encounter_dim: DataFrame, facts: dict[str, DataFrame]) -> DataFrame:

@@ -100,9 +100,3 @@ def not_in_target(df: DataFrame, target: DataFrame | None, keys: list[str] | dic
         term = df[left] == right[f"_t_{i}"]
         condition = term if condition is None else condition & term
     return df.join(right, condition, "left_anti")
-
-
-def upsert(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """Insert new keys, overwrite every column of matched keys, keep the rest."""
-    kept = target.join(batch.select(*keys).distinct(), keys, "left_anti")
-    return kept.unionByName(batch.select(*target.columns))

@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .facts import FACTS
 from .lookups import CODE_LOOKUPS, LABEL_LOOKUPS, PARTY_LOOKUPS, key_column
@@ -70,34 +71,36 @@ def reference_rules() -> list[tuple[str, str, str, str]]:
 
 
 def profile_columns() -> list[tuple[str, str]]:
-    """Every (table, column) any key rule looks at, each once."""
-    seen: dict[tuple[str, str], None] = {}
-    for rule in unique_rules() + not_null_rules():
-        seen.setdefault(rule, None)
+    """Every (table, column) whose values the unique and reference rules look at, each once."""
+    columns = unique_rules()
     for child, column, parent, key in reference_rules():
-        seen.setdefault((child, column), None)
-        seen.setdefault((parent, key), None)
-    return list(seen)
+        columns += [(child, column), (parent, key)]
+    return list(dict.fromkeys(columns))
+
+
+def _by_table(columns: list[tuple[str, str]]) -> dict[str, list[str]]:
+    out: dict[str, list[str]] = {}
+    for table, column in columns:
+        out.setdefault(table, []).append(column)
+    return out
 
 
 def key_profile(tables: dict[str, DataFrame], columns: list[tuple[str, str]] | None = None) -> DataFrame:
-    """``(table_name, column_name, value, count)``: how often each value occurs.
+    """``(table_name, column_name, key, text, count)``: how often each non-NULL value occurs.
 
-    One scan per table stacks the rule columns into long rows, and one
-    aggregation (partial counts map-side) counts every (table, column, value);
-    NULL is a value of its own.  The unique, not-NULL and reference checks
-    are all read off this single profile.
+    Surrogate keys stay numbers (``key``); ids, codes and descriptions are in
+    ``text``.  One scan per table stacks the rule columns into long rows, and
+    one aggregation, partly done before the shuffle, counts them.
     """
-    by_table: dict[str, list[str]] = {}
-    for table, column in columns or profile_columns():
-        by_table.setdefault(table, []).append(column)
     frames = []
-    for table, cols in by_table.items():
-        pairs = ", ".join(f"'{c}', cast(`{c}` as string)" for c in cols)
-        frames.append(tables[table].select(
-            F.lit(table).alias("table_name"),
-            F.expr(f"stack({len(cols)}, {pairs})").alias("column_name", "value")))
-    return _union_all(frames).groupBy("table_name", "column_name", "value").count()
+    for table, names in _by_table(columns or profile_columns()).items():
+        is_text = {c: isinstance(tables[table].schema[c].dataType, T.StringType) for c in names}
+        values = ", ".join(f"'{c}', cast(null as bigint), `{c}`" if is_text[c]
+                           else f"'{c}', cast(`{c}` as bigint), cast(null as string)" for c in names)
+        frames.append(tables[table].select(F.lit(table).alias("table_name"),
+                                           F.expr(f"stack({len(names)}, {values})").alias("column_name", "key", "text")))
+    return (_union_all(frames).where("key IS NOT NULL OR text IS NOT NULL")
+            .groupBy("table_name", "column_name", "key", "text").count())
 
 
 def _rules_frame(profile: DataFrame, rules: list[tuple], schema: str) -> DataFrame:
@@ -110,27 +113,30 @@ def check_unique(tables: dict[str, DataFrame], rules: list[tuple[str, str]] | No
     rules = rules or unique_rules()
     profile = profile if profile is not None else key_profile(tables, rules)
     wanted = _rules_frame(profile, rules, "table_name string, column_name string")
-    return (profile.join(wanted, ["table_name", "column_name"], "left_semi")
-            .where(F.col("value").isNotNull() & (F.col("count") > 1))
-            .select("table_name", F.col("column_name").alias("columns"), "value",
+    return (profile.where(F.col("count") > 1).join(wanted, ["table_name", "column_name"], "left_semi")
+            .select("table_name", F.col("column_name").alias("columns"),
+                    F.coalesce("text", F.col("key").cast("string")).alias("value"),
                     F.col("count").alias("occurrences")))
 
 
-def check_not_null(tables: dict[str, DataFrame], rules: list[tuple[str, str]] | None = None,
-                   profile: DataFrame | None = None) -> DataFrame:
-    """``(table_name, column_name, nulls)`` for every rule, one row per rule even when clean."""
-    rules = rules or not_null_rules()
-    profile = profile if profile is not None else key_profile(tables, rules)
-    nulls = profile.where(F.col("value").isNull()).select("table_name", "column_name", F.col("count").alias("nulls"))
-    every_rule = profile.sparkSession.createDataFrame(rules, "table_name string, column_name string")
-    return (every_rule.join(nulls, ["table_name", "column_name"], "left")
-            .select("table_name", "column_name", F.coalesce(F.col("nulls"), F.lit(0)).cast("bigint").alias("nulls")))
+def check_not_null(tables: dict[str, DataFrame], rules: list[tuple[str, str]] | None = None) -> DataFrame:
+    """``(table_name, column_name, nulls)`` for every rule, one row per rule even when clean.
+
+    Each table is scanned once and sends only its counts on.
+    """
+    frames = []
+    for table, names in _by_table(rules or not_null_rules()).items():
+        counts = tables[table].agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in names])
+        pairs = ", ".join(f"'{c}', `{c}`" for c in names)
+        frames.append(counts.select(F.lit(table).alias("table_name"),
+                                    F.expr(f"stack({len(names)}, {pairs})").alias("column_name", "nulls")))
+    return _union_all(frames)
 
 
 def check_references(tables: dict[str, DataFrame], rules=None, profile: DataFrame | None = None) -> DataFrame:
     """``(table_name, column_name, value, count)`` for keys that point at no parent row.
 
-    Child values arrive counted per distinct value; one anti-join on
+    Child keys arrive counted per distinct value; one anti-join on
     (parent table, parent key, value) covers all references.
     """
     rules = rules or reference_rules()
@@ -138,12 +144,37 @@ def check_references(tables: dict[str, DataFrame], rules=None, profile: DataFram
         columns = list(dict.fromkeys([(c, col) for c, col, _, _ in rules] + [(p, k) for _, _, p, k in rules]))
         profile = key_profile(tables, columns)
     mapping = _rules_frame(profile, rules, "table_name string, column_name string, parent string, parent_key string")
-    children = (profile.where(F.col("value").isNotNull())
-                .join(mapping, ["table_name", "column_name"], "inner"))
-    parents = profile.where(F.col("value").isNotNull()).select(
-        F.col("table_name").alias("parent"), F.col("column_name").alias("parent_key"), "value")
-    return (children.join(parents, ["parent", "parent_key", "value"], "left_anti")
-            .select("table_name", "column_name", F.col("value").cast("bigint").alias("value"), "count"))
+    keys = profile.where(F.col("key").isNotNull())
+    parents = keys.select(F.col("table_name").alias("parent"), F.col("column_name").alias("parent_key"), "key")
+    return (keys.join(mapping, ["table_name", "column_name"], "inner")
+            .join(parents, ["parent", "parent_key", "key"], "left_anti")
+            .select("table_name", "column_name", F.col("key").alias("value"), "count"))
+
+
+# Text beyond this length is compared by its SHA-256 when values are counted.
+WHOLE_TEXT_MAX = 64
+
+
+def column_profile(tables: dict[tuple[str, str], DataFrame]) -> DataFrame:
+    """``(schema_name, table_name, column_name, row_count, filled, distinct_values)`` per column.
+
+    ``tables`` maps (schema, table) to its rows.  Values are counted first, so
+    a column's distinct values are the rows that are left of it.  Columns of
+    empty tables are listed with zeros.
+    """
+    frames, listed = [], []
+    for (schema, table), df in tables.items():
+        listed += [(schema, table, c.lower()) for c in df.columns]
+        values = ", ".join(f"'{c.lower()}', cast(`{c}` as string)" for c in df.columns)
+        frames.append(df.select(F.lit(schema).alias("schema_name"), F.lit(table).alias("table_name"),
+                                F.expr(f"stack({len(df.columns)}, {values})").alias("column_name", "text")))
+    column = ["schema_name", "table_name", "column_name"]
+    value = F.when(F.length("text") > WHOLE_TEXT_MAX, F.sha2("text", 256)).otherwise(F.col("text"))
+    counted = _union_all(frames).groupBy(*column, value.alias("value")).count().groupBy(column).agg(
+        F.sum("count").alias("row_count"), F.sum(F.when(F.col("value").isNotNull(), F.col("count"))).alias("filled"),
+        F.count("value").alias("distinct_values"))
+    every = counted.sparkSession.createDataFrame(listed, ", ".join(f"{c} string" for c in column))
+    return every.join(counted, column, "left").na.fill(0)
 
 
 # Inclusive bounds of the feature columns: table types and the scoring form.

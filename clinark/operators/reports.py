@@ -6,8 +6,6 @@ one row per group and task) joined to small, size-checked lookups.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -193,7 +191,3 @@ def approx_claim_cost_quantiles(encounter_dim: DataFrame, encounter_class_dim: D
     q = costs.groupBy("encounter_class").agg(
         F.percentile_approx(F.col("total_claim_cost").cast("double"), [0.5, 0.9], accuracy).alias("q"))
     return q.select("encounter_class", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)

@@ -9,14 +9,17 @@ the build is a job of its own, and reports read its output.
 from __future__ import annotations
 
 import hashlib
-import uuid
 import threading
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import apply_defaults, scratch_root
-from ..sources.extracts import CLINICAL_EXTRACTS, read_extract, read_extracts
-from ..sources.store import TableStore
+from ..sources.extracts import CLINICAL_EXTRACTS, ingest_staging, read_extract, read_extracts, read_staging
+from ..models.persistence import Champion, load_champion, save_champion
+from ..models.training import grid_frame, summary_frame, train_models
+from ..scoring.requests import dimension_mapping
+from ..sources.store import TableStore, read_text, write_text
 from .warehouse import READMISSION, Warehouse, build_warehouse
 
 _LOCK = threading.RLock()
@@ -42,6 +45,16 @@ def extract(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return read_extract(spark, source_dir, name)
 
 
+def staging(spark: SparkSession, source_dir: str) -> TableStore:
+    """The store whose staging tables hold the five extracts, filled on first use."""
+    apply_defaults(spark)
+    with _LOCK:
+        store = work_store(spark, source_dir, "staging")
+        if not all(store.exists("staging", name) for name in CLINICAL_EXTRACTS):
+            ingest_staging(spark, source_dir, store)
+        return store
+
+
 def warehouse(spark: SparkSession, source_dir: str, purpose: str = "warehouse") -> Warehouse:
     """The published warehouse of ``source_dir``, built on first use.
 
@@ -54,50 +67,29 @@ def warehouse(spark: SparkSession, source_dir: str, purpose: str = "warehouse")
         store = work_store(spark, source_dir, purpose)
         if not store.exists(READMISSION, "encounter_fact"):
             if purpose == "warehouse":
-                build_warehouse(spark, sources(spark, source_dir), store)
+                build_warehouse(spark, read_staging(staging(spark, source_dir)), store)
             else:
                 store = warehouse(spark, source_dir).store.fork(store.root)
         return Warehouse(store)
 
 
-# In-memory tuning results of this process, by champion folder.
-_TUNED: dict[str, tuple] = {}
-
-
-def champion_folder(spark: SparkSession, source_dir: str) -> str:
-    return f"{work_store(spark, source_dir, 'models').root}/champion"
-
-
-def champion(spark: SparkSession, source_dir: str, parallelism: int = 8):
+def champion(spark: SparkSession, source_dir: str, path: str | None = None, parallelism: int = 8) -> Champion:
     """The saved champion of ``source_dir``'s feature table, trained on first use.
 
-    Training writes a new folder and then a pointer file naming it; only a
-    folder named by the pointer is ever loaded, so a stopped training run
-    leaves nothing half-saved behind the pointer.
+    ``path`` names the folder it is saved in, where later applications find it
+    with its tuning results and use it without training; by default it is one
+    of this application's.  Training writes a new version and then a pointer
+    file naming it; only a version named by the pointer is ever loaded, so a
+    stopped training run leaves nothing half-saved behind the pointer.
     """
-    from ..models.persistence import load_champion, save_champion
-    from ..models.training import summary_frame, train_models
-    from ..scoring.requests import dimension_mapping
-    from ..sources.store import read_text, write_text
-
     with _LOCK:
-        folder = champion_folder(spark, source_dir)
-        pointer = f"{folder}/CURRENT"
-        current = read_text(spark, pointer)
+        folder = (path or f"{work_store(spark, source_dir, 'models').root}/champion").rstrip("/")
+        current = read_text(spark, f"{folder}/CURRENT")
         if current is None:
             wh = warehouse(spark, source_dir)
             tuned, best = train_models(wh.table("encounter_fact"), parallelism=parallelism)
-            version = f"{folder}/v-{uuid.uuid4().hex}"
-            save_champion(best.model, dimension_mapping(wh.lookups()), summary_frame(spark, tuned, best), version)
-            write_text(spark, pointer, version)
-            _TUNED[version] = (tuned, best)
-            current = version
-        return load_champion(spark, current.strip())
-
-
-def tuning_results(spark: SparkSession, source_dir: str):
-    """``(tuned families, champion)`` of the champion trained in this process."""
-    saved = champion(spark, source_dir)
-    if saved.path not in _TUNED:
-        raise RuntimeError("the champion was trained by another process; its grid results are in its summary")
-    return _TUNED[saved.path]
+            current = f"v-{uuid.uuid4().hex}"
+            save_champion(best.model, dimension_mapping(wh.lookups()), summary_frame(spark, tuned, best),
+                          f"{folder}/{current}", grid_frame(spark, tuned))
+            write_text(spark, f"{folder}/CURRENT", current)
+        return load_champion(spark, f"{folder}/{current.strip()}")

@@ -19,8 +19,7 @@ from ..sources.extracts import CLINICAL_EXTRACTS, ingest_staging as ingest_extra
 from ..session import apply_defaults
 from . import context
 from .sql import run_query
-from .warehouse import (FACT_NAMES, WAREHOUSE_TABLES, Warehouse, load_encounter_increment, refresh_features,
-                        row_counts)
+from .warehouse import FACT_NAMES, WAREHOUSE_TABLES, Warehouse, load_delivery, refresh_features, row_counts
 
 
 def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
@@ -105,8 +104,8 @@ def conform_encounters(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def star_join_events(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _wh(spark, source_dir)
-    return facts.star_join_procedures(wh.table("procedure_fact"), wh.table("encounter_dim"), wh.table("patient_dim"),
-                                wh.table("procedure_dim"))
+    return facts.star_join("procedure_fact", wh.table("procedure_fact"), wh.table("encounter_dim"),
+                           wh.table("patient_dim"), wh.table("procedure_dim"))
 
 
 def encounters_with_events(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -264,22 +263,17 @@ def preview_rows(spark: SparkSession, source_dir: str, n: int = 2) -> DataFrame:
 
 # ------------------------------------------------------- staging and loads
 
-def _staging_store(spark: SparkSession, source_dir: str):
-    return context.work_store(spark, source_dir, "staging")
-
-
 def ingest_staging(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the five extracts as staging tables (replacing earlier runs); row counts."""
-    return ingest_extracts(spark, source_dir, _staging_store(spark, source_dir))
+    apply_defaults(spark)
+    return ingest_extracts(spark, source_dir, context.work_store(spark, source_dir, "staging"))
 
 
 def audit_staging_tables(spark: SparkSession, source_dir: str,
                          names: tuple[str, ...] = ("patients", "conditions", "medications", "procedures",
                                                    "encounters", "allergies")) -> DataFrame:
     """Existence and row counts of staging tables; ``allergies`` is never delivered."""
-    store = _staging_store(spark, source_dir)
-    if not all(store.exists("staging", name) for name in CLINICAL_EXTRACTS):
-        ingest_extracts(spark, source_dir, store)
+    store = context.staging(spark, source_dir)
     return quality.audit_tables(spark, store, list(names))
 
 
@@ -293,7 +287,7 @@ def incremented_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     wh = context.warehouse(spark, source_dir, purpose="incremented")
     marker = "encounter_updates_loaded"
     if not wh.store.exists("loads", marker):
-        load_encounter_increment(spark, wh, context.extract(spark, source_dir, "encounter_updates"))
+        load_delivery(spark, wh, {"encounters": context.extract(spark, source_dir, "encounter_updates")})
         wh.store.replace("loads", marker, spark.createDataFrame([("encounter_updates",)], "delivery string"))
     return wh
 

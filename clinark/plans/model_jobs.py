@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..models import datasets, evaluation, explain, training
-from ..models.persistence import classifier_of, load_champion
+from ..models.persistence import classifier_of, load_champion, save_champion
+from ..operators.joins import maybe_broadcast
 from ..scoring import requests as req
 from ..scoring.score import score_feature_rows, score_requests
 from . import context
@@ -125,13 +126,12 @@ def stratified_folds(spark: SparkSession, source_dir: str) -> DataFrame:
 # ------------------------------------------------------ persistence, scoring
 
 def champion_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every feature row scored by the in-memory champion and by its saved copy."""
-    _, best = context.tuning_results(spark, source_dir)
-    saved = context.champion(spark, source_dir)
-    reloaded = load_champion(spark, saved.path)
+    """Every feature row scored by the champion and by a copy of it that was saved and loaded again."""
+    champion = context.champion(spark, source_dir)
+    copy = save_champion(champion.model, champion.mappings, champion.summary, f"{champion.path}-copy-{uuid.uuid4().hex}")
     features = _features(spark, source_dir)
-    before = score_feature_rows(best.model, features).withColumnRenamed("readmission_probability", "before")
-    after = score_feature_rows(reloaded.model, features).withColumnRenamed("readmission_probability", "after")
+    before = score_feature_rows(champion.model, features).withColumnRenamed("readmission_probability", "before")
+    after = score_feature_rows(load_champion(spark, copy).model, features).withColumnRenamed("readmission_probability", "after")
     return before.join(after, "encounter_key", "inner")
 
 
@@ -243,9 +243,30 @@ def explain_trees(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def calibration_by_decile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Champion calibration on the test rows: per probability decile, mean predicted against observed rate."""
-    saved = context.champion(spark, source_dir)
-    test = _test_rows(spark, source_dir)
-    scored = score_feature_rows(saved.model, test).join(
-        test.select("encounter_key", F.when(F.col("readmitted"), 1.0).otherwise(0.0).alias("label")),
-        "encounter_key", "inner")
-    return evaluation.calibration_by_decile(scored, "label", "readmission_probability")
+    return evaluation.calibration_by_decile(_scored_test_rows(spark, source_dir), "label", "readmission_probability")
+
+
+def _scored_test_rows(spark: SparkSession, source_dir: str, champion_path: str | None = None) -> DataFrame:
+    """Test rows with the champion's probability, their 0/1 ``label``, start and category keys."""
+    test = _test_rows(spark, source_dir).withColumn("label", F.when(F.col("readmitted"), 1.0).otherwise(0.0))
+    return score_feature_rows(context.champion(spark, source_dir, champion_path).model, test,
+                              ("encounter_key", "encounter_start", "gender_key", "race_key", "ethnicity_key", "label"))
+
+
+def champion_by_subgroup(spark: SparkSession, source_dir: str, champion_path: str | None = None) -> DataFrame:
+    """How well the champion ranks later encounters and matches their outcomes, overall, by year and by patient group.
+
+    ``champion_path`` names the folder of a champion saved by an earlier
+    application, or where a new one is to be saved.
+    """
+    wh = context.warehouse(spark, source_dir)
+    rows = _scored_test_rows(spark, source_dir, champion_path).join(
+        wh.table("encounter_dim").select("encounter_key", "encounter_class_key"), "encounter_key")
+    categories = ("gender", "race", "ethnicity", "encounter_class")
+    for name in categories:
+        labels = wh.table(f"{name}_dim").select(F.col(f"{name}_key").alias("_key"), F.col("description").alias(name))
+        rows = rows.join(maybe_broadcast(labels), F.col(f"{name}_key") == F.col("_key"), "left").drop("_key")
+    groups = ", ".join(f"'{name}', coalesce({name}, 'Unknown')" for name in categories)
+    stacked = rows.select("label", "readmission_probability", F.expr(
+        f"stack(6, 'all', 'all', 'year', date_format(encounter_start, 'yyyy'), {groups})").alias("grouping", "value"))
+    return evaluation.quality_by_group(stacked, ["grouping", "value"], "label", "readmission_probability")

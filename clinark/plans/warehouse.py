@@ -10,19 +10,20 @@ publishes them together.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import quality
 from ..operators.dimensions import build_encounter_dim, build_patient_dim, staging_conflicts
-from ..operators.dimensions import ENCOUNTER_ROW, conflicting_ids
+from ..operators.dimensions import ENCOUNTER_ROW, PATIENT_ROW, conflicting_ids
 from ..operators.facts import FACTS, build_event_fact
 from ..operators.features import encounter_features
 from ..operators.joins import hot_keys
 from ..operators.labels import readmission_label
-from ..operators.lookups import (CODE_LOOKUPS, LABEL_LOOKUPS, LOOKUP_NAMES, PARTY_LOOKUPS, build_lookup_bundle,
-                                 from_bundle)
+from ..operators.lookups import (CODE_LOOKUPS, LABEL_LOOKUPS, LOOKUP_NAMES, build_lookup_bundle, from_bundle,
+                                 sources_needed)
 from ..sources.scratch import materialize
 from ..sources.store import StagedTable, TableStore
 
@@ -36,9 +37,6 @@ DIMENSIONS = ("patient_dim", "encounter_dim")
 FACT_NAMES = tuple(FACTS)
 WAREHOUSE_TABLES = LOOKUP_NAMES + DIMENSIONS + FACT_NAMES + ("encounter_fact",)
 
-# Lookups an encounter delivery can extend.
-ENCOUNTER_LOOKUPS = ("encounter_class_dim", "encounter_code_dim", "reason_code_dim") + tuple(PARTY_LOOKUPS)
-
 
 class WarehouseCheckError(RuntimeError):
     """The staged build broke a key, NULL or reference rule; nothing was published."""
@@ -109,13 +107,13 @@ def build_feature_table(tables: dict[str, DataFrame], lookup_rows: dict[str, int
 def validate(tables: dict[str, DataFrame]) -> dict[str, int]:
     """Violation counts of the unique, not-NULL and reference rules.
 
-    The value profile behind all three is computed once and written to the
-    scratch folder; the three checks then read only that.
+    The unique and reference rules read one profile of key values, written to
+    the scratch folder; NULLs are counted where the rows lie.
     """
     profile = materialize(quality.key_profile(tables), "key_profile")
     unique = quality.check_unique(tables, profile=profile).select(F.lit("unique").alias("rule"),
                                                                   F.lit(1).alias("n"))
-    nulls = quality.check_not_null(tables, profile=profile).select(F.lit("not_null").alias("rule"),
+    nulls = quality.check_not_null(tables).select(F.lit("not_null").alias("rule"),
                                                                    F.col("nulls").alias("n"))
     references = quality.check_references(tables, profile=profile).select(F.lit("references").alias("rule"),
                                                                           F.lit(1).alias("n"))
@@ -169,41 +167,56 @@ def row_counts(tables: dict[str, DataFrame], names=WAREHOUSE_TABLES) -> DataFram
     return out
 
 
-def load_encounter_increment(spark: SparkSession, warehouse: Warehouse, delivery: DataFrame,
-                             populate_parties: bool = False) -> dict[str, int]:
-    """Insert-only load of a later encounters delivery into a published warehouse.
+def load_delivery(spark: SparkSession, warehouse: Warehouse, delivery: dict[str, DataFrame],
+                  populate_parties: bool = False) -> dict[str, int]:
+    """Insert-only load of a later delivery of any of the five extracts into a published warehouse.
 
-    New classes, codes and reason codes extend their lookups after the
-    current maximum key; new ids of known patients are appended after the
-    current maximum encounter key; loaded ids never change; a new id with
-    disagreeing rows joins the quarantine.  Only new rows are written.
-    Rerunning the same delivery changes nothing, so a load stopped half-way
-    is simply run again.  Returns the number of rows appended per table.
+    Lookups are extended after their current maximum keys.  New patients come
+    first, then new encounters of known patients, then events whose (encounter,
+    code) the fact did not hold before; each gets keys after its table's
+    maximum.  Loaded rows never change, and a new id with disagreeing rows
+    joins the quarantine.  Only new rows are written.  Loading a delivery again
+    adds nothing, so a load stopped half-way is simply run again.  Returns the
+    number of rows appended per table.
     """
     store = warehouse.store
-    current = warehouse.tables(LOOKUP_NAMES + DIMENSIONS)
     appended: dict[str, int] = {}
-    sources = {"encounters": delivery}
-    names = tuple(n for n in ENCOUNTER_LOOKUPS if populate_parties or n not in PARTY_LOOKUPS)
-    added = build_lookup_bundle(sources, existing=store.read(CLINICAL, LOOKUP_BUNDLE),
-                                populate_parties=populate_parties, only_new=True, names=names)
-    path = store.append(CLINICAL, LOOKUP_BUNDLE, added)
-    for name, count in spark.read.parquet(path).groupBy("lookup").count().collect():
-        appended[name] = count
-    for name in names:
-        current[name] = warehouse.table(name)
-    known_ids = current["encounter_dim"].select(F.col("encounter_id").alias("id"))
-    new_conflicts = conflicting_ids(delivery.join(known_ids, "id", "left_anti"), ENCOUNTER_ROW, "encounters")
-    new_conflicts = new_conflicts.join(warehouse.quarantine().select("table_name", "id"),
-                                       ["table_name", "id"], "left_anti")
-    path = store.append(QUARANTINE, "conflicting_ids", new_conflicts)
-    appended["conflicting_ids"] = spark.read.parquet(path).count()
-    lookup_rows = warehouse.lookup_rows()
-    new_encounters = build_encounter_dim(delivery, current["patient_dim"], current,
-                                         existing=current["encounter_dim"], quarantine=warehouse.quarantine(),
-                                         lookup_rows=lookup_rows, only_new=True)
-    path = store.append(CLINICAL, "encounter_dim", new_encounters)
-    appended["encounter_dim"] = spark.read.parquet(path).count()
+
+    def append(layer: str, name: str, rows: DataFrame) -> DataFrame:
+        added = spark.read.parquet(store.append(layer, name, rows))
+        appended[name] = added.count()
+        return added
+
+    names = tuple(n for n in LOOKUP_NAMES if n in sources_needed(delivery, populate_parties))
+    added = append(CLINICAL, LOOKUP_BUNDLE, build_lookup_bundle(
+        delivery, existing=store.read(CLINICAL, LOOKUP_BUNDLE), populate_parties=populate_parties, only_new=True, names=names))
+    del appended[LOOKUP_BUNDLE]
+    appended.update(added.groupBy("lookup").count().collect())
+    lookups, lookup_rows = warehouse.lookups(), warehouse.lookup_rows()
+
+    conflicts = []
+    for extract, table, id_col, row in (("patients", "patient_dim", "patient_id", PATIENT_ROW),
+                                        ("encounters", "encounter_dim", "encounter_id", ENCOUNTER_ROW)):
+        if extract in delivery:
+            known = warehouse.table(table).select(F.col(id_col).alias("id"))
+            conflicts.append(conflicting_ids(delivery[extract].join(known, "id", "left_anti"), row, extract))
+    if conflicts:
+        held = warehouse.quarantine().select("table_name", "id")
+        append(QUARANTINE, "conflicting_ids",
+               reduce(DataFrame.unionByName, conflicts).join(held, ["table_name", "id"], "left_anti"))
+    if "patients" in delivery:
+        append(CLINICAL, "patient_dim", build_patient_dim(
+            delivery["patients"], lookups, existing=warehouse.table("patient_dim"), quarantine=warehouse.quarantine(),
+            lookup_rows=lookup_rows, only_new=True))
+    if "encounters" in delivery:
+        append(CLINICAL, "encounter_dim", build_encounter_dim(
+            delivery["encounters"], warehouse.table("patient_dim"), lookups, existing=warehouse.table("encounter_dim"),
+            quarantine=warehouse.quarantine(), lookup_rows=lookup_rows, only_new=True))
+    for fact, (extract, lookup, _, _) in FACTS.items():
+        if extract in delivery:
+            append(CLINICAL, fact, build_event_fact(
+                fact, delivery[extract], warehouse.table("patient_dim"), warehouse.table("encounter_dim"), lookups[lookup],
+                existing=warehouse.table(fact), lookup_rows=lookup_rows[lookup], only_new=True))
     return appended
 
 
@@ -215,12 +228,12 @@ def refresh_features(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """
     tables = warehouse.tables()
     recomputed = build_feature_table(tables, warehouse.lookup_rows())
-    existing = tables["encounter_fact"]
-    kept = existing.join(recomputed.select("encounter_key"), "encounter_key", "left_anti")
+    # Every encounter gets a recomputed row, so only others keep theirs.
+    kept = tables["encounter_fact"].join(tables["encounter_dim"].select("encounter_key"), "encounter_key", "left_anti")
     refreshed = recomputed.unionByName(kept.select(*recomputed.columns))
     warehouse.store.replace(READMISSION, "encounter_fact", refreshed)
     return warehouse.table("encounter_fact")
 
 
-__all__ = ["Warehouse", "build_warehouse", "load_encounter_increment", "refresh_features",
+__all__ = ["Warehouse", "build_warehouse", "load_delivery", "refresh_features",
            "build_feature_table", "validate", "WAREHOUSE_TABLES", "CODE_LOOKUPS", "LABEL_LOOKUPS"]

@@ -25,7 +25,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.features import FEATURES
-from ..operators.joins import maybe_broadcast
 from ..sources.scratch import materialize as write_once
 
 INT_FIELDS = ("age", "chronic_dx_count", "num_meds", "num_procedures")
@@ -177,36 +176,18 @@ def category_domains(mapping: DataFrame) -> DataFrame:
     return mapping.select("dimension", "label").distinct()
 
 
-# Mappings up to this many labels are applied as literal map lookups.
-MAPPING_LITERAL_MAX = 10_000
-
-
-def encode_categories(parsed: DataFrame, mapping: DataFrame, keep: tuple[str, ...] = ("request_id",)) -> DataFrame:
+def encode_categories(parsed: DataFrame, mapping: DataFrame) -> DataFrame:
     """Category keys for parsed requests: lower-cased lookup, 0 when NULL or unseen.
 
-    The mapping holds one row per (dimension, label).  When its checked size
-    is small, as category lists are, it is applied as a literal map on each
-    row (a broadcast without a join), so requests are neither shuffled nor
-    duplicated; a larger mapping is broadcast-joined.
+    The mapping, one row per (dimension, label), is gathered into one map per
+    dimension that every task looks labels up in, so requests are neither
+    shuffled nor duplicated.
     """
-    if mapping.limit(MAPPING_LITERAL_MAX + 1).count() <= MAPPING_LITERAL_MAX:
-        entries = mapping.collect()
-        out = parsed
-        for dimension, _, key_col in DIMENSIONS:
-            pairs = [(r["label"], int(r["key"])) for r in entries if r["dimension"] == dimension]
-            lookup = F.create_map(*[F.lit(x) for pair in pairs for x in pair]) if pairs else None
-            key = F.element_at(lookup, F.lower(F.col(dimension))) if lookup is not None else F.lit(None)
-            out = out.withColumn(key_col, F.coalesce(key, F.lit(0)).cast("int"))
-        return out
-    out = parsed
     for dimension, _, key_col in DIMENSIONS:
-        labels = maybe_broadcast(mapping.where(F.col("dimension") == dimension)
-                                 .select(F.col("label").alias(f"_{dimension}_label"),
-                                         F.col("key").alias(f"_{dimension}_key")))
-        out = out.join(labels, F.lower(F.col(dimension)) == F.col(f"_{dimension}_label"), "left")
-        out = out.withColumn(key_col, F.coalesce(F.col(f"_{dimension}_key"), F.lit(0)).cast("int"))
-        out = out.drop(f"_{dimension}_label", f"_{dimension}_key")
-    return out
+        labels = (mapping.where(F.col("dimension") == dimension)
+                  .agg(F.map_from_entries(F.collect_list(F.struct("label", "key")))).scalar())
+        parsed = parsed.withColumn(key_col, F.coalesce(F.element_at(labels, F.lower(F.col(dimension))), F.lit(0)).cast("int"))
+    return parsed
 
 
 def request_feature_array(encoded: DataFrame) -> Column:

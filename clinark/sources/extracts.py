@@ -4,13 +4,13 @@ The warehouse load reads five extracts (patients, encounters, conditions,
 medications, procedures).  Each has a declared schema naming only the columns
 the load uses; readers select those columns by name, whatever their case, and
 cast them to the declared types.  Ids and codes are always text, so leading
-zeros and spaces survive exactly as delivered.
+zeros and spaces survive exactly as delivered.  Staging tables keep every
+delivered column.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .store import TableStore, list_children, path_exists
@@ -50,17 +50,19 @@ OTHER_SCHEMAS: dict[str, T.StructType] = {
     "encounter_updates": _schema(*ENCOUNTER_FIELDS),
     "payers": _schema(("id", S), ("name", S), ("ownership", S)),
     "providers": _schema(("id", S), ("name", S), ("speciality", S)),
+    "organizations": _schema(("id", S), ("name", S)),
     "score_requests": _schema(("request_id", T.LongType()), ("received_at", TS), ("body", S)),
 }
 
 ALL_SCHEMAS = {**EXTRACT_SCHEMAS, **OTHER_SCHEMAS}
 
 
-def conform_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
+def conform_columns(df: DataFrame, schema: T.StructType, keep_rest: bool = False) -> DataFrame:
     """Select the declared columns by case-insensitive name and cast them.
 
-    A declared column missing from ``df`` is an error; extra columns are
-    dropped.  Casts of text to ids or codes keep the text exactly.
+    A declared column missing from ``df`` is an error.  Extra columns are
+    dropped, or follow unchanged with ``keep_rest``.  Casts of text to ids or
+    codes keep the text exactly.
     """
     by_lower = {c.lower(): c for c in df.columns}
     missing = [f.name for f in schema.fields if f.name.lower() not in by_lower]
@@ -78,6 +80,9 @@ def conform_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
                 "delivered as text (a numeric type has already lost leading zeros)")
         else:
             out.append(source.cast(f.dataType).alias(f.name))
+    if keep_rest:
+        declared = {f.name.lower() for f in schema.fields}
+        out += [df[c] for c in df.columns if c.lower() not in declared]
     return df.select(*out)
 
 
@@ -86,8 +91,11 @@ def extract_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
 
 
 def read_extract(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet",
-                 schema: T.StructType | None = None, **csv_options) -> DataFrame:
-    """Read one extract ``<source_dir>/<name>.<fmt>`` with its declared schema."""
+                 schema: T.StructType | None = None, keep_rest: bool = False, **csv_options) -> DataFrame:
+    """Read one extract ``<source_dir>/<name>.<fmt>`` with its declared schema.
+
+    With ``keep_rest`` columns that the schema does not name follow as delivered.
+    """
     schema = schema or ALL_SCHEMAS[name]
     path = extract_path(source_dir, name, fmt)
     if fmt == "parquet":
@@ -96,7 +104,7 @@ def read_extract(spark: SparkSession, source_dir: str, name: str, fmt: str = "pa
         raw = read_csv_text(spark, path, **csv_options)
     else:
         raise ValueError(f"unsupported extract format {fmt!r}")
-    return conform_columns(raw, schema)
+    return conform_columns(raw, schema, keep_rest)
 
 
 def read_csv_text(spark: SparkSession, path: str, **options) -> DataFrame:
@@ -135,9 +143,10 @@ def ingest_staging(spark: SparkSession, source_dir: str, store: TableStore,
                    layer: str = "staging", **csv_options) -> DataFrame:
     """Store each extract, row for row, as ``<layer>.<name>``; return row counts.
 
-    Declared extracts get their declared schema; any other ``*.<fmt>`` file
-    named in ``names`` is read as is (CSV with inferred types).  Every rerun
-    replaces the staging tables.  Fails when none of the extracts exists.
+    Columns of declared extracts get their declared types, and all others are
+    stored as delivered.  Any other ``*.<fmt>`` file named in ``names`` is read
+    as is (CSV with inferred types).  Every rerun replaces the staging tables.
+    Fails when none of the extracts exists.
     """
     present = [n for n in names if path_exists(spark, extract_path(source_dir, n, fmt))]
     if not present:
@@ -145,7 +154,7 @@ def ingest_staging(spark: SparkSession, source_dir: str, store: TableStore,
     counts = []
     for name in present:
         if name in ALL_SCHEMAS:
-            df = read_extract(spark, source_dir, name, fmt, **csv_options)
+            df = read_extract(spark, source_dir, name, fmt, keep_rest=True, **csv_options)
         elif fmt == "csv":
             df = read_csv(spark, extract_path(source_dir, name, fmt), **csv_options)
         else:
@@ -171,18 +180,11 @@ def ingest_directory(spark: SparkSession, source_dir: str, store: TableStore, fm
 
 def read_staging(store: TableStore, names: tuple[str, ...] = CLINICAL_EXTRACTS,
                  layer: str = "staging") -> dict[str, DataFrame]:
-    return {name: store.read(layer, name) for name in names}
+    """Staging tables with the columns that the warehouse load uses."""
+    return {name: conform_columns(store.read(layer, name), ALL_SCHEMAS[name]) for name in names}
 
 
 def read_extracts(spark: SparkSession, source_dir: str,
                   names: tuple[str, ...] = CLINICAL_EXTRACTS, fmt: str = "parquet") -> dict[str, DataFrame]:
     """The named extracts as DataFrames with declared schemas (no copy made)."""
     return {name: read_extract(spark, source_dir, name, fmt) for name in names}
-
-
-def with_utc_dates(df: DataFrame, *names: str) -> DataFrame:
-    """Narrow timestamp columns to their UTC calendar dates (date columns pass)."""
-    for name in names:
-        if isinstance(df.schema[name].dataType, (T.TimestampType, T.TimestampNTZType)):
-            df = df.withColumn(name, F.to_date(F.col(name)))
-    return df

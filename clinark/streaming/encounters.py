@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..plans.warehouse import Warehouse, load_encounter_increment
+from ..plans.warehouse import Warehouse, load_delivery
 from ..sources.extracts import OTHER_SCHEMAS, conform_columns
 from ..sources.store import streamable_path
 
@@ -26,7 +26,7 @@ def run_encounter_stream(spark: SparkSession, deliveries_path: str, warehouse: W
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         delivery = conform_columns(batch, OTHER_SCHEMAS["encounter_updates"])
-        load_encounter_increment(spark, warehouse, delivery)
+        load_delivery(spark, warehouse, {"encounters": delivery})
 
     writer = stream.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
     query = writer.trigger(availableNow=True).start() if until_done else writer.start()

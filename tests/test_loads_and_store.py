@@ -7,7 +7,9 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from clinark.plans.warehouse import Warehouse, build_warehouse, load_encounter_increment, refresh_features
+from clinark.operators import quality
+from clinark.plans import loads
+from clinark.plans.warehouse import Warehouse, build_warehouse, load_delivery, refresh_features
 from clinark.sources.extracts import EXTRACT_SCHEMAS, OTHER_SCHEMAS
 from clinark.sources.store import TableStore
 
@@ -53,7 +55,7 @@ def test_increment_is_insert_only_and_flips_late_label(spark):
         _encounter("e5", "ghost", T(2017, 1, 13, 8), None),
         _encounter("e6", "p2", T(2017, 3, 1, 8), None),
         _encounter("e6", "p2", T(2017, 3, 1, 8), T(2017, 3, 2, 8))])
-    added = load_encounter_increment(spark, wh, delivery)
+    added = load_delivery(spark, wh, {"encounters": delivery})
     after = {r.encounter_id: (r.encounter_key, r.end_date) for r in wh.table("encounter_dim").collect()}
     assert {k: v[0] for k, v in after.items() if k in before} == before
     assert after["e2"][1] == dt.date(2017, 6, 1)
@@ -61,7 +63,7 @@ def test_increment_is_insert_only_and_flips_late_label(spark):
     assert added["encounter_dim"] == 1 and added["conflicting_ids"] == 1
     classes = {r.description: r.encounter_class_key for r in wh.table("encounter_class_dim").collect()}
     assert classes["urgentcare"] == 3
-    again = load_encounter_increment(spark, wh, delivery)
+    again = load_delivery(spark, wh, {"encounters": delivery})
     assert again["encounter_dim"] == 0 and wh.table("encounter_dim").count() == 4
     refreshed = {r.encounter_key: r.readmitted for r in refresh_features(spark, wh).collect()}
     assert refreshed[before["e1"]] is True and len(refreshed) == 4
@@ -77,7 +79,6 @@ def test_staged_versions_are_invisible_until_commit_and_forks_are_isolated(spark
     fork = store.fork(tempfile.mkdtemp(prefix="fk-"))
     fork.append("l", "t", spark.range(2))
     assert fork.read("l", "t").count() == 12 and store.read("l", "t").count() == 10
-    assert F is not None
 
 
 def test_publish_checks_catch_repeated_keys_and_dangling_references(spark):
@@ -92,3 +93,49 @@ def test_publish_checks_catch_repeated_keys_and_dangling_references(spark):
     broken["diagnosis_fact"] = tables["diagnosis_fact"].withColumn("encounter_key", F.lit(999).cast("bigint"))
     problems = validate(broken)
     assert problems["unique"] >= 2 and problems["references"] == 1 and problems["not_null"] == 0
+
+
+def _second_sources(spark):
+    # Made-up later delivery: all of the first one, a new patient whose visit was delivered before, and new events.
+    first = _small_sources(spark)
+    day = T(2018, 3, 1)
+    late = {
+        "patients": [("nobody", dt.date(1970, 1, 1), "x", "white", None), ("p1", dt.date(1951, 1, 1), "F", "white", "nonhispanic"),
+                     ("p4", None, "F", None, None), ("p4", None, "M", None, None)],
+        "encounters": [_encounter("e4", "p2", T(2017, 2, 12, 8), T(2017, 2, 12, 9), cls="urgentcare")],
+        "conditions": [(dt.date(2018, 3, 1), None, "p1", "e1", "E11", "Diabetes"),
+                       (dt.date(2018, 3, 1), None, "p2", "e4", "I10", "Hypertension")],
+        "medications": [(day, None, "p1", "e1", "500", "Surgery")],
+        "procedures": [(day, None, "nobody", "e9", "400", "Biopsy"), (day, day, "nobody", "e9", "400", "Biopsy")],
+    }
+    return {name: df.unionByName(_frame(spark, name, late[name])) for name, df in first.items()}
+
+
+def test_later_delivery_of_all_extracts_only_adds_rows(spark):
+    path = tempfile.mkdtemp(prefix="deliveries-")
+    rows = loads.load_deliveries(spark, [_small_sources(spark), _second_sources(spark)], path).collect()
+    found = {(r.table_name, r.row_key): (r.patient_id, r.encounter_id, r.code, r.delivery) for r in rows}
+    assert len(found) == len(rows)
+    assert found == {
+        ("patient_dim", 1): ("p1", None, None, 1), ("patient_dim", 2): ("p2", None, None, 1),
+        ("patient_dim", 3): ("nobody", None, None, 2),
+        ("encounter_dim", 1): ("p1", "e1", None, 1), ("encounter_dim", 2): ("p1", "e2", None, 1),
+        ("encounter_dim", 3): ("p2", "e3", None, 1), ("encounter_dim", 4): ("p2", "e4", None, 2),
+        ("encounter_dim", 5): ("nobody", "e9", None, 2),
+        ("diagnosis_fact", 1): ("p1", "e1", "E11", 1), ("diagnosis_fact", 2): ("p2", "e4", "I10", 2),
+        ("medication_fact", 1): ("p1", "e1", "500", 1), ("procedure_fact", 1): ("p1", "e1", "500", 1),
+        ("procedure_fact", 2): ("nobody", "e9", "400", 2), ("procedure_fact", 3): ("nobody", "e9", "400", 2)}
+    saved = loads.open_warehouse(spark, path)
+    assert [r.id for r in saved.quarantine().collect()] == ["p4"]
+    labels = {r.encounter_key: r.readmitted for r in saved.table("encounter_fact").collect()}
+    assert labels == {1: False, 2: False, 3: True, 4: False, 5: False}
+    assert set(load_delivery(spark, saved, _second_sources(spark)).values()) == {0}
+
+
+def test_key_checks_count_nulls_without_a_shuffle_by_value(spark):
+    table = spark.createDataFrame([(1, "a"), (None, "a"), (3, None)], "key int, code string")
+    nulls = quality.check_not_null({"t": table}, [("t", "key"), ("t", "code")])
+    assert {tuple(r) for r in nulls.collect()} == {("t", "key", 1), ("t", "code", 1)}
+    assert "hashpartitioning" not in nulls._jdf.queryExecution().executedPlan().toString()
+    repeated = quality.check_unique({"t": table}, [("t", "key"), ("t", "code")]).collect()
+    assert [tuple(r) for r in repeated] == [("t", "code", "a", 2)]

@@ -7,9 +7,13 @@ from pathlib import Path
 
 import pytest
 
-from clinark.sources.extracts import ingest_directory, read_extract
+from clinark.plans.loads import CSV_OPTIONS
+from clinark.sources.extracts import CLINICAL_EXTRACTS, ingest_directory, ingest_staging, read_extract, read_staging
 from clinark.sources.store import TableStore
 
+from compare import normalise
+from conftest import data_dir
+
 
 def test_csv_extracts_keep_text_ids_and_match_headers_in_any_case(spark):
     folder = Path(tempfile.mkdtemp(prefix="csv-"))
@@ -30,6 +34,25 @@ def test_csv_extracts_keep_text_ids_and_match_headers_in_any_case(spark):
     again = {r.table_name: r.row_count for r in ingest_directory(spark, str(folder), store).collect()}
     assert again == counts
     assert store.read("staging", "payers_list").columns == ["Id", "NAME", "AMOUNT_COVERED"]
+    assert [r.EXTRA for r in store.read("staging", "conditions").collect()] == ["x", "y"]
+    assert "EXTRA" not in read_staging(store, ("conditions",))["conditions"].columns
+
+
+def test_staging_keeps_every_column_and_value(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="stage-"))
+    ingest_staging(spark, data_dir("sf0.001"), store)
+    for name in CLINICAL_EXTRACTS:
+        delivered, staged = spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet"), store.read("staging", name)
+        assert sorted(staged.columns) == sorted(delivered.columns)
+        assert normalise(staged.select(delivered.columns).collect()) == normalise(delivered.collect())
+
+
+def test_quoted_csv_values_survive(spark):
+    folder = Path(tempfile.mkdtemp(prefix="csv-"))
+    # Made-up provider rows with odd text.
+    (folder / "providers.csv").write_bytes(b'id,name,speciality,zip\n p1 ,"a ""b"", c","x\r\ny",007\np2,"",,\\N\n')
+    rows = read_extract(spark, str(folder), "providers", fmt="csv", keep_rest=True, **CSV_OPTIONS).collect()
+    assert [tuple(r) for r in rows] == [(" p1 ", 'a "b", c', "x\r\ny", "007"), ("p2", "", None, "\\N")]
 
 
 def test_ingest_fails_without_extracts(spark):
