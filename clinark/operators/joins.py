@@ -1,10 +1,10 @@
 """Join patterns of the warehouse load: lookups, hot-key splitting, anti-joins.
 
-Broadcasting is used only behind an explicit row-count check of the small
-side; above the limit the same join runs as a shuffle join.  Joins whose
-probe side may be dominated by one key (a patient holding a large share of
-all events) split the hot keys out and join them against a broadcast copy of
-just those dimension rows, so no task receives a third of the data.
+Broadcasting is used only behind an explicit size check of the small side;
+above the limit the same join runs as a shuffle join.  Joins whose probe side
+may be dominated by one key (a patient holding a large share of all events)
+split the hot keys out and join them against a broadcast copy of just those
+dimension rows, so no task receives a third of the data.
 """
 
 from __future__ import annotations
@@ -14,15 +14,18 @@ from pyspark.sql import functions as F
 
 # Largest lookup that is broadcast to every executor.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 1 << 30
 # A key holding more than this share of the probe side counts as hot.
 HOT_KEY_SHARE = 0.01
 # Rows sampled (at most) to find hot keys.
 HOT_KEY_SAMPLE_ROWS = 200_000
 
 
-def small_enough(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (stops counting early)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def small_enough(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows and ``max_bytes`` of text."""
+    text = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in df.dtypes if kind == "string"]
+    rows, size = df.agg(F.count("*"), F.coalesce(F.sum(sum(text, F.lit(0))), F.lit(0))).first()
+    return rows <= max_rows and size <= max_bytes
 
 
 def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
