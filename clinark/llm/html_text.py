@@ -2,9 +2,11 @@
 
 Every element of a page gets the characters it holds per tag, lowered by the
 share of them that stand in links.  The element whose children have the largest
-sum of densities is the heart of the article.  The lowest density on the way
-from it up to the body then serves as a threshold: siblings along that way are
-article text too if they are at least as dense.
+sum of densities is the heart of the article.  The outermost article or main
+element around it is written whole, however short its other paragraphs are.
+The lowest density on the way from the heart up to the body serves as a
+threshold for what stands outside: it is article text too if it is at least as
+dense.  On a page without such an element, all but lists of links is.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ BOILERPLATE_WORDS = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments contentinfo cookie cookies "
     "disqus footer masthead menu nav navbar navigation newsletter notice popup promo related replies search share "
     "sidebar social sponsor sponsored subscribe toolbar".split())
+ARTICLE_TAGS = {"article", "main"}
 VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE_TAGS = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
                   "strike strong sub sup time tt u var wbr img".split())
@@ -137,10 +140,11 @@ def article_text(page: str) -> str:
         at = at.parent
         path.append(at)
     threshold = min(x.density for x in path)
+    article = next((x for x in reversed(path) if x.tag in ARTICLE_TAGS), None)
     out: list[str] = []
 
     def write(own: Element, whole: bool) -> None:
-        """Text of an element; outside the heart, of dense parts, headings and the way to the heart alone."""
+        """Text of an element; outside the article, of parts that belong to it, headings and the way to it alone."""
         stack: list[tuple[Element | str, bool]] = [(own, whole)]
         while stack:
             part, whole = stack.pop()
@@ -154,8 +158,9 @@ def article_text(page: str) -> str:
             stack.append((gap, True))
             for child in reversed(part.parts):
                 if isinstance(child, str) or whole or child in path:
-                    stack.append((child, whole or child is heart))
-                elif child.density >= threshold or re.fullmatch("h[1-6]", child.tag):
+                    stack.append((child, whole or child is heart or child is article))
+                elif (child.density >= threshold or re.fullmatch("h[1-6]", child.tag)
+                      or not article and 2 * child.link_chars <= child.chars):
                     stack.append((child, True))
 
     write(root, heart is root)

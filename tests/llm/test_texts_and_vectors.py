@@ -66,6 +66,19 @@ def test_articles(spark):
     assert extract_articles(pages.limit(0)).collect() == []
 
 
+def paragraphs(word: str, count: int, chars: int) -> str:
+    return "".join(f"<p>{(word + str(i) + ' ') * (chars // (len(word) + 2))}</p>" for i in range(count))
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_article_keeps_sections_of_short_paragraphs(tag):
+    links = "<ul>" + "<li><a href='/'>elsewhere</a></li>" * 9 + "</ul>"
+    page = (f"<body>{links if tag == 'div' else ''}<{tag}><section>{paragraphs('long', 5, 500)}</section>"
+            f"<section>{paragraphs('short', 5, 100)}</section><p>Last.</p></{tag}></body>")
+    words = article_text(page).split()
+    assert {*words} == {f"{w}{i}" for w in ("long", "short") for i in range(5)} | {"Last."}
+
+
 def test_toxicity_on_held_out_rows_and_group_names(spark, no_docs):
     rng = np.random.default_rng(5)
     rows = []
