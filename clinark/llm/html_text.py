@@ -23,12 +23,15 @@ from pyspark.sql import DataFrame
 from .tokens import utf8_texts
 
 # Elements without a place in the article, and words in a class, id or role that mark such elements.
-BOILERPLATE_TAGS = set("head nav footer aside form button select template noscript iframe svg dialog menu".split())
+BOILERPLATE_TAGS = set("head nav footer aside button select template noscript iframe svg dialog menu".split())
 BOILERPLATE_WORDS = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments contentinfo cookie cookies "
     "disqus footer masthead menu nav navbar navigation newsletter notice popup promo related replies search share "
     "sidebar social sponsor sponsored subscribe toolbar".split())
+PREFIXES = ("has-", "with-", "no-", "without-")  # such a class tells what is around, not what the element is
+COMMENT_WORDS = {"comment", "comments", "disqus", "replies"}
 ARTICLE_TAGS = {"article", "main"}
+HEAD_TAGS = set("base link meta noscript script style template title".split())
 VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE_TAGS = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
                   "strike strong sub sup time tt u var wbr img".split())
@@ -47,6 +50,10 @@ class Element:
     tag: str
     parent: Element | None = None
     dropped: bool = False
+    marked: bool = False        # dropped as well, unless it holds the article
+    comments: bool = False      # marked, and all its names speak of comments
+    plain: int = 0
+    article_plain: int = 0
     parts: list[str | Element] = field(default_factory=list)
     chars: int = 0
     tags: int = 0
@@ -62,11 +69,18 @@ def parse(page: str) -> Element:
     at = 0
     for found in MARKUP.finditer(page):
         if found.start() > at:
+            if here.tag == "head" and page[at:found.start()].strip():
+                here = here.parent
             here.parts.append(html.unescape(page[at:found.start()]))
         at = found.end()
         if not found[3]:
             continue
         tag = found[3].lower()
+        if tag == "body" and not found[2] or here.tag == "head" and not found[2] and tag not in HEAD_TAGS:
+            open_one = here  # the end tag of the head can be left out
+            while open_one.parent and open_one.tag != "head":
+                open_one = open_one.parent
+            here = open_one.parent or here
         if tag in ("html", "body"):
             continue
         if found[2]:
@@ -85,18 +99,56 @@ def parse(page: str) -> Element:
                 open_one = open_one.parent
             if open_one.tag in ENDS[tag]:
                 here = open_one.parent
-        names = " ".join(filter(None, (x for m in NAMES.findall(found[4]) for x in m))) if found[4] else ""
-        dropped = (here.dropped or tag in BOILERPLATE_TAGS or tag == "header" and here is root
-                   or bool(names) and not BOILERPLATE_WORDS.isdisjoint(re.split(r"[^a-z]+", names.lower())))
-        child = Element(tag, here, dropped)
+        names = [w for m in NAMES.findall(found[4]) for x in m for w in x.lower().split()] if found[4] else []
+        words = [set(re.split(r"[^a-z]+", w)) for w in names if not w.startswith(PREFIXES)]
+        child = Element(tag, here, tag in BOILERPLATE_TAGS or tag == "header" and here is root)
+        child.marked = tag == "form" or any(not BOILERPLATE_WORDS.isdisjoint(w) for w in words)
+        child.comments = child.marked and bool(words) and all(not COMMENT_WORDS.isdisjoint(w) for w in words)
         here.parts.append(child)
         if not found[4].endswith("/"):
             here = child
     if at < len(page):
+        if here.tag == "head" and page[at:].strip():
+            here = here.parent
         here.parts.append(html.unescape(page[at:]))
+    drop_marked(root)
     return root
 
 
+def drop_marked(root: Element) -> None:
+    """Drop marked elements, but none that holds most of the unlinked text of article elements.
+
+    Where all of those stand in marked elements, neither one that holds most of the page's unlinked text.
+    """
+    found = elements(root)
+    if not any(x.marked for x in found):
+        return
+    for own in reversed(found):
+        for part in own.parts:
+            if isinstance(part, str):
+                own.plain += len(part.strip())
+            elif part.comments and not part.article_plain:
+                part.dropped = True
+            elif not part.dropped:
+                own.plain += part.plain
+                own.article_plain += part.article_plain
+        if own.tag == "a":
+            own.plain = 0
+        if own.tag in ARTICLE_TAGS and not own.comments:
+            own.article_plain = own.plain
+    within, beside, clear = set(), {root}, False
+    for own in found[1:]:
+        if own.tag in ARTICLE_TAGS or own.parent in within:
+            within.add(own)
+        if own.parent in beside and not own.marked:
+            beside.add(own)
+            clear |= own.article_plain > 0
+    for own in found:
+        of_articles = own.plain if own in within else own.article_plain
+        most = 2 * of_articles > root.article_plain or not clear and 2 * own.plain > root.plain
+        own.dropped |= own.marked and not most
+
+
 def elements(root: Element) -> list[Element]:
     """All elements that are kept, parents first."""
     found = [root]

@@ -79,6 +79,24 @@ def test_article_keeps_sections_of_short_paragraphs(tag):
     assert {*words} == {f"{w}{i}" for w in ("long", "short") for i in range(5)} | {"Last."}
 
 
+@pytest.mark.parametrize("name", ["content has-sidebar", "post with-comments", "sidebar-layout", "post comments-open"])
+def test_class_words_do_not_drop_the_article(name):
+    comments = f"<div id='comments' class='comments-area'>{paragraphs('reply', 30, 200)}</div>"
+    related = f"<div class='related'><article>{paragraphs('other', 1, 90)}</article></div>"
+    own = paragraphs("own", 4, 300)
+    for inner in (own, f"<article>{own}</article>", f"<main>{own}</main>"):
+        page = f"<body><div class='{name}'>{inner}{comments}<div class='sidebar'><p>Aside.</div></div>{related}</body>"
+        found = {*article_text(page).split()}
+        assert found >= {f"own{i}" for i in range(4)} and not found & {"reply0", "Aside."}
+    assert "own0" in article_text(f"<body><form action='/'>{own}</form></body>")
+
+
+@pytest.mark.parametrize("start", ["<body>", "<body class='x'><div>", "<p>", ""])
+def test_page_without_end_of_head(start):
+    page = f"<html><head><title>T</title><meta charset=utf-8><link rel=x>\n{start}Text of the page."
+    assert article_text(page) == "Text of the page."
+
+
 def test_toxicity_on_held_out_rows_and_group_names(spark, no_docs):
     rng = np.random.default_rng(5)
     rows = []
