@@ -1,18 +1,15 @@
-"""Katz backoff language model of word pairs, counted and evaluated where the counts lie.
+"""Katz backoff language model of word triples, kept in partitioned tables of n-grams.
 
 A word that followed its history r times in training gets the Good-Turing
 discounted share of the history's count, which has one more for words that never
-followed it.  Every other word gets the history's
-backoff weight times its unigram probability.  The weight is exactly what makes
-all words, with one class for unknown ones, sum to one.
-
-Histories are told apart for the HISTORIES commonest words, for the beginning
-of a text, and together for all other words, so what holds per history has a
-fixed size.  Predicted words are not limited.
-
-Word pairs are not shuffled as rows.  A batch of documents is turned into packed
-columns, dealt out by word, so each partition holds the complete counts of its
-words and the places where they are asked for.  It returns sums per document.
+followed it.  Every other word gets the history's backoff weight times its
+probability after the history without its first word.  The weight is exactly
+what makes all words, with one class for unknown ones, sum to one.
+
+Every history has its own counts.  An n-gram is a row of hashes, added up in
+batches before it is shuffled, so a common word or phrase sends one row per
+batch.  Each level's probabilities are joined to the n-grams of the next level,
+and the last level's to the texts.
 """
 
 from __future__ import annotations
@@ -21,23 +18,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.scratch import materialize
-from .texts import hash_words, sorted_groups
+from .texts import hash_words
 
-HISTORIES = 4096
-OTHER, BEGIN = HISTORIES, HISTORIES + 1
 DISCOUNTED = 5              # counts up to this are discounted
 ADDED = 0.1                 # added to every word's count in unigram probabilities
-PART_TOKENS = 3_000_000     # tokens of a partition of the tables
-BLOCK_DOCS = 8192           # documents packed together
-END = np.uint64(0xE17D)     # stands for the end of a text
-PACKED = ("part int, block long, learned int, doc_ids array<long>, tokens binary, words binary, "
-          "word_pairs binary, histories binary, pair_sizes binary, docs binary")
-SUMS = ("base", "known", "score", "backed_off") + tuple(f"r{r}" for r in range(1, DISCOUNTED + 1))
+BATCH_DOCS = 2048           # documents whose n-grams are added up together
+BEGIN, END = np.uint64(0xBE61), np.uint64(0xE17D)     # stand for the beginning and the end of a text
+TURN = 23
 
 
 def _stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -46,116 +37,69 @@ def _stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, first[1:], END), first[1:] + np.arange(1, len(first))
 
 
-def _binary(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
-    """One binary value for each stretch of ``values`` between two cuts."""
-    at = (np.asarray(cuts) * values.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(at) - 1, [None, pa.py_buffer(at), pa.py_buffer(np.ascontiguousarray(values))])
+def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One hash for two words; ``pair_hash`` gives the same for columns."""
+    return (first << np.uint64(TURN) | first >> np.uint64(64 - TURN)) ^ second
+
+
+def pair_hash(first: Column, second: Column) -> Column:
+    return F.shiftleft(first, TURN).bitwiseOR(F.shiftrightunsigned(first, 64 - TURN)).bitwiseXOR(second)
+
 
+def _grams(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """History and rest (all but the first word) of the n-gram at every token, and each text's number of tokens."""
+    tokens, ends = _stream(texts)
+    sizes = np.diff(ends, prepend=0)
+    starts = ends - sizes
+    before = np.append(BEGIN, tokens[:-1])
+    before[starts] = BEGIN
+    if size == 2:
+        return before, tokens, sizes
+    earlier = np.append(BEGIN, before[:-1])
+    earlier[starts] = BEGIN
+    return _pair(earlier, before), _pair(before, tokens), sizes
 
-def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+def _add_up(keys: list[np.ndarray], n: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The distinct rows of ``keys``, and the sum of ``n`` for each."""
+    order = np.lexsort(keys)
+    keys = [k[order] for k in keys]
+    new = np.ones(len(order), bool)
+    new[1:] = np.any([k[1:] != k[:-1] for k in keys], axis=0)
+    heads = np.flatnonzero(new)
+    return [k[heads] for k in keys], np.add.reduceat(n[order].astype(np.int64), heads)
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, BATCH_DOCS):
+            yield batch.slice(at, BATCH_DOCS)
 
 
 def count_words(texts: DataFrame) -> DataFrame:
-    """Training count of each word's hash; counted in batches before the shuffle."""
+    """Training count of each word's hash; 0 for words of other texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words, counts = np.unique(_stream(batch.column(0))[0], return_counts=True)
-            yield pa.record_batch({"word": pa.array(words.view(np.int64)), "n": pa.array(counts.astype(np.int64))})
-
-    return texts.filter("learn").select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def _pack(names: np.ndarray, parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per batch and partition: its words, their histories, and the documents that hold each pair."""
-    order = np.argsort(names)
-    block = TaskContext.get().partitionId() << 32
-    for whole in batches:
-        for at in range(0, whole.num_rows, BLOCK_DOCS):
-            batch = whole.slice(at, BLOCK_DOCS)
-            learn = batch.column(2).to_numpy(zero_copy_only=False)
-            batch = batch.take(pa.array(np.argsort(~learn, kind="stable")))
-            tokens, ends = _stream(batch.column(1))
-            sizes = np.diff(ends, prepend=0)
-            before = np.append(np.uint64(0), tokens[:-1])
-            found = np.minimum(np.searchsorted(names, before, sorter=order), max(len(names) - 1, 0))
-            history = np.where(names[order[found]] == before, order[found], OTHER) if len(names) else np.full(len(before), OTHER)
-            history[ends - sizes] = BEGIN
-            words, word = np.unique(tokens, return_inverse=True)
-            places = np.sort(word.astype(np.uint64) << np.uint64(32) | history.astype(np.uint64) << np.uint64(16)
-                             | np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes))
-            heads = np.flatnonzero(np.append(True, places[1:] >> np.uint64(16) != places[:-1] >> np.uint64(16)))
-            pair_word = (places[heads] >> np.uint64(32)).astype(np.int64)
-            part = ((words >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
-            present = np.unique(part)
-            word_cuts = np.append(np.searchsorted(part, present), len(words))
-            pair_cuts = np.searchsorted(pair_word, word_cuts)
-            place_cuts = np.append(heads, len(places))[pair_cuts]
-            n = len(present)
-            yield pa.record_batch({
-                "part": pa.array(np.append(present, block % parts).astype(np.int32)),
-                "block": pa.array(np.full(n + 1, block)),
-                "learned": pa.array(np.full(n + 1, learn.sum(), np.int32)),
-                "doc_ids": pa.concat_arrays([pa.nulls(n, pa.list_(pa.int64())), pa.ListArray.from_arrays(
-                    pa.array([0, len(sizes)], pa.int32()), batch.column(0))]),
-                "tokens": pa.concat_arrays([pa.nulls(n, pa.binary()), _binary(sizes.astype(np.int32), np.array([0, len(sizes)]))]),
-                **{name: pa.concat_arrays([_binary(values, cuts), pa.nulls(1, pa.binary())]) for name, values, cuts in (
-                    ("words", words, word_cuts),
-                    ("word_pairs", np.bincount(pair_word, minlength=len(words)).astype(np.uint32), word_cuts),
-                    ("histories", (places[heads] >> np.uint64(16)).astype(np.uint16), pair_cuts),
-                    ("pair_sizes", np.diff(heads, append=len(places)).astype(np.uint32), pair_cuts),
-                    ("docs", places.astype(np.uint16), place_cuts))},
-            })
-            block += 1
-
-
-def _evaluate(counts: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the partition's pairs, then sum up what each document's tokens get from them."""
-    logs = np.log10(counts + 1)
-    for table in sorted_groups(batches, "part", rows=1):
-        parts = table["part"].to_numpy()
-        for part in np.unique(parts):
-            own = table.slice(int(np.searchsorted(parts, part)), int((parts == part).sum()))
-            for row in own.filter(own["doc_ids"].is_valid()).to_pylist():
-                yield _result(row["block"], doc_ids=row["doc_ids"], tokens=row["tokens"])
-            own = own.filter(own["words"].is_valid())
-            if not own.num_rows:
-                continue
-            docs, sizes = _joined(own["docs"], np.uint16), _joined(own["pair_sizes"], np.uint32)
-            history = _joined(own["histories"], np.uint16).astype(np.int64)
-            words, word = np.unique(_joined(own["words"], np.uint64), return_inverse=True)
-            word = np.repeat(word, _joined(own["word_pairs"], np.uint32))
-            lengths = np.array([len(x) // 2 for x in own["docs"].to_pylist()])
-            learned = docs < np.repeat(own["learned"].to_numpy(), lengths)
-            seen = np.add.reduceat(learned.astype(np.int64), np.cumsum(sizes, dtype=np.int64) - sizes)
-            pairs, pair = np.unique(word << 16 | history, return_inverse=True)
-            r, c = np.bincount(pair, seen), np.bincount(word, seen)
-            held = r > 0
-            h, often = pairs[held] & 0xFFFF, r[held]
-            stats = [np.bincount(h, c[pairs[held] >> 16] + ADDED, BEGIN + 1)]
-            stats += [np.bincount(h[often == n], minlength=BEGIN + 1) for n in range(1, DISCOUNTED + 2)]
-            yield _result(-1, stats=np.concatenate(stats).astype(float))
-            r, word_log = r[pair], np.log10(c + ADDED)[word]
-            score = np.where(r > 0, np.log10(np.maximum(r, 1)) - logs[history], word_log)
-            values = [word_log, c[word] > 0, score, r == 0] + [r == n for n in range(1, DISCOUNTED + 1)]
-            at, pair_end, ends = 0, np.cumsum(sizes, dtype=np.int64), np.cumsum(lengths)
-            pair_cuts = np.append(0, np.searchsorted(pair_end, ends) + 1)
-            for row, (block, end) in enumerate(zip(own["block"].to_pylist(), ends.tolist())):
-                a, b = pair_cuts[row], pair_cuts[row + 1]
-                here, size = docs[at:end], int(docs[at:end].max()) + 1
-                sums = np.stack([np.bincount(here, np.repeat(v[a:b], sizes[a:b]), size) for v in values])
-                new = np.repeat(r[a:b] == 0, sizes[a:b])
-                asked = here[new].astype(np.uint32) << 16 | np.repeat(history[a:b], sizes[a:b])[new].astype(np.uint32)
-                yield _result(block, sums=sums.astype(np.float32).tobytes(), backed_off=np.sort(asked).tobytes())
-                at = end
-
-
-_RESULT = pa.schema([("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("tokens", pa.binary()),
-                     ("sums", pa.binary()), ("backed_off", pa.binary()), ("stats", pa.list_(pa.float64()))])
-
-
-def _result(block: int, **values) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([block if f.name == "block" else values.get(f.name)], f.type) for f in _RESULT], schema=_RESULT)
+        for batch in _slices(batches):
+            tokens, ends = _stream(batch.column(0))
+            learn = batch.column(1).to_numpy(zero_copy_only=False)
+            (words,), n = _add_up([tokens], np.repeat(learn, np.diff(ends, prepend=0)))
+            yield pa.record_batch({"word": pa.array(words.view(np.int64)), "n": pa.array(n)})
+
+    return texts.select("text", "learn").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def count_grams(texts: DataFrame, size: int) -> DataFrame:
+    """Training count of each pair or triple of words, by the hashes of its history and its rest."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches):
+            history, rest, sizes = _grams(batch.column(0), size)
+            learn = batch.column(1).to_numpy(zero_copy_only=False)
+            (history, rest), n = _add_up([history, rest], np.repeat(learn, sizes))
+            yield pa.record_batch({"history": pa.array(history.view(np.int64)), "rest": pa.array(rest.view(np.int64)),
+                                   "n": pa.array(n)})
+
+    return (texts.select("text", "learn").mapInArrow(count, "history long, rest long, n long")
+            .groupBy("history", "rest").agg(F.sum("n").alias("n")))
 
 
 def good_turing(of_count: np.ndarray) -> np.ndarray:
@@ -170,13 +114,22 @@ def good_turing(of_count: np.ndarray) -> np.ndarray:
     return np.where((discount > 0) & (discount < 1), discount, (r - 0.5) / r)
 
 
-def backoff_weights(stats: np.ndarray, counts: np.ndarray, norm: float) -> tuple[np.ndarray, np.ndarray]:
-    """Good-Turing discounts, and each history's weight for words that never followed it."""
-    unigram, of_count = stats[0] / norm, stats[1:]
-    discount = good_turing(of_count.sum(axis=1))
-    r = np.arange(1, DISCOUNTED + 1)
-    free = (1 + (r * (1 - discount)) @ of_count[:DISCOUNTED]) / (counts + 1)
-    return discount, free / (1 - unigram)
+def next_level(grams: DataFrame, lower: DataFrame) -> DataFrame:
+    """Probability p of each n-gram's last word after its history; ``lower`` has that of each rest.
+
+    ``base``, the last word's own probability, is passed on.
+    """
+    found = dict(grams.filter(F.col("n").between(1, DISCOUNTED + 1)).groupBy("n").count().collect())
+    discount = good_turing(np.array([found.get(r, 0) for r in range(1, DISCOUNTED + 2)], float))
+    share = F.lit(1.0)
+    for r, d in enumerate(discount.tolist(), 1):
+        share = F.when(F.col("n") == r, d).otherwise(share)
+    grams = grams.join(lower, "rest").withColumn("kept", F.col("n") * share)
+    histories = grams.filter("n > 0").groupBy("history").agg(
+        (F.sum("n") + 1).alias("follows"), F.sum(F.col("n") - F.col("kept")).alias("taken"), F.sum("p").alias("used"))
+    weight = (1 + F.col("taken")) / F.col("follows") / (1 - F.col("used"))
+    p = F.when(F.col("n") > 0, F.col("kept") / F.col("follows")).otherwise(F.coalesce(weight, F.lit(1.0)) * F.col("p"))
+    return grams.join(histories, "history", "left").select("history", "rest", p.alias("p"), "base")
 
 
 def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
@@ -187,51 +140,30 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     null or empty text is an end alone.  Without training texts every score
     is 0.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(learn, F.lit(False)).alias("learn"))
+    texts = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(learn, F.lit(False)).alias("learn"),
+                        F.xxhash64(F.col("doc_id").cast("long"), "text").alias("row"))
     words = materialize(count_words(texts), "words")
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = (words.filter(F.col("word") != int(END)).orderBy(F.desc("n"), "word").limit(HISTORIES).collect())
-    names = np.array([r["word"] for r in common], np.int64).view(np.uint64)
-    counts = np.zeros(BEGIN + 1)
-    counts[:len(common)] = [r["n"] for r in common]
-    ends = words.filter(F.col("word") == int(END)).first()
-    counts[BEGIN] = ends["n"] if ends else 0
-    counts[OTHER] = total - counts.sum()
+    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     norm = total + ADDED * (distinct + 1)
-
-    parts = total // PART_TOKENS + 1
-    packed = texts.select("doc_id", "text", "learn").mapInArrow(lambda b: _pack(names, parts, b), PACKED)
-    found = materialize(packed.repartition("part").sortWithinPartitions("part").mapInArrow(
-        lambda b: _evaluate(counts, b), "block long, doc_ids array<long>, tokens binary, sums binary, backed_off binary, stats array<double>"),
-        "evaluated")
-    stats = np.zeros((DISCOUNTED + 2) * (BEGIN + 1))
-    for row in found.filter("block = -1").select(F.posexplode("stats")).groupBy("pos").agg(F.sum("col")).collect():
-        stats[row[0]] = row[1]
-    discount, weights = backoff_weights(stats.reshape(DISCOUNTED + 2, -1), counts, norm)
-    weights, discount = np.log10(weights), np.log10(discount)
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in sorted_groups(batches, "block", rows=1):
-            blocks = table["block"].to_numpy()
-            for block in np.unique(blocks):
-                own = table.slice(int(np.searchsorted(blocks, block)), int((blocks == block).sum()))
-                named = own.filter(own["doc_ids"].is_valid())
-                ids, tokens = named["doc_ids"].combine_chunks().flatten(), _joined(named["tokens"], np.int32)
-                sums, backed = np.zeros((len(SUMS), len(ids))), np.zeros(len(ids))
-                own = own.filter(own["sums"].is_valid())
-                for row, asked in zip(own["sums"].to_pylist(), own["backed_off"].to_pylist()):
-                    part = np.frombuffer(row, np.float32).reshape(len(SUMS), -1)
-                    sums[:, :part.shape[1]] += part
-                    asked = np.frombuffer(asked, np.uint32)
-                    backed += np.bincount(asked >> 16, weights[asked & 0xFFFF], len(ids))
-                base = sums[0] - tokens * np.log10(norm)
-                score = sums[2] + backed - sums[3] * np.log10(norm) + discount @ sums[4:]
-                yield pa.record_batch({
-                    "doc_id": ids, "n_tokens": pa.array(tokens.astype(np.int64)),
-                    "n_known": pa.array(np.rint(sums[1]).astype(np.int64)),
-                    "base_score": pa.array(base if total else 0 * base), "score": pa.array(score if total else 0 * score)})
-
-    return (found.filter("block >= 0").select("block", "doc_ids", "tokens", "sums", "backed_off")
-            .repartition("block").sortWithinPartitions("block")
-            .mapInArrow(add_up, "doc_id long, n_tokens long, n_known long, base_score double, score double")
-            .withColumn("train_tokens", F.lit(total).cast("long")))
+    base = (F.col("n") + ADDED) / norm
+    pairs = next_level(materialize(count_grams(texts, 2), "pairs"), words.select(F.col("word").alias("rest"), base.alias("p"), base.alias("base")))
+    pairs = materialize(pairs.select(pair_hash(F.col("history"), F.col("rest")).alias("rest"), "p", "base"), "pair-model")
+    triples = materialize(next_level(materialize(count_grams(texts, 3), "triples"), pairs), "triple-model")
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches):
+            history, rest, sizes = _grams(batch.column(0), 3)
+            yield pa.record_batch({"row": pa.array(np.repeat(batch.column(1).to_numpy(), sizes)),
+                                   "history": pa.array(history.view(np.int64)), "rest": pa.array(rest.view(np.int64))})
+
+    # Equal rows share one sum, which is dealt out among them.
+    rows = texts.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    sums = (texts.select("text", "row").mapInArrow(ask, "row long, history long, rest long")
+            .join(triples, ["history", "rest"]).groupBy("row").agg(
+                F.count("*").alias("tokens"), F.count_if(F.col("base") * norm > 1.5 * ADDED).alias("known"),
+                F.sum(F.log10("base")).alias("base"), F.sum(F.log10("p")).alias("p")))
+    scored = 1 if total else 0
+    return (rows.join(sums, "row").withColumn("copy", F.expr("explode(sequence(1L, copies))"))
+            .select("doc_id", F.expr("tokens div copies").alias("n_tokens"), F.expr("known div copies").alias("n_known"),
+                    (F.col("base") / F.col("copies") * scored).alias("base_score"),
+                    (F.col("p") / F.col("copies") * scored).alias("score"), F.lit(total).cast("long").alias("train_tokens")))

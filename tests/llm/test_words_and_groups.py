@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from functools import cache
 from math import log10
 
 import numpy as np
@@ -118,30 +119,46 @@ def test_benchmark_phrases(spark, odd_docs, odd_rows, no_docs):
     assert find_contamination(odd_docs, benchmark.limit(0)).filter("n_hit > 0").count() == 0
 
 
-def test_language_model(odd_docs, odd_rows, no_docs):
+@pytest.mark.parametrize("rare", [False, True])
+def test_language_model(spark, odd_docs, odd_rows, no_docs, rare):
+    """Every history counts, also where the corpus has more than 4,096 words that are more common."""
+    if rare:  # made-up texts
+        common = " ".join(f"c{i} c{i} c{i} c{i}" for i in range(5000))
+        odd_rows = [(1, common), (2, "rare1 rare2 rare3"), (3, "rare4 rare2 rare5"), (4, "rare1 rare2 rare3 rare2 rare5"), (8, "rare4 rare2")]
+        odd_docs = spark.createDataFrame(odd_rows, "doc_id long, text string")
     texts = [(r[0], lower(r[1]).encode().split() + [None]) for r in odd_rows]
     learned = [t for doc, t in texts if doc is not None and doc % 4]
     counts = Counter(w for t in learned for w in t)
     total, norm = sum(counts.values()), sum(counts.values()) + 0.1 * (len(counts) + 1)
-    pairs = Counter(p for t in learned for p in zip(["begin", *t], t))
-    sizes = Counter(pairs.values())
-    discount = language_model.good_turing(np.array([sizes[n] for n in range(1, 7)], float))
-    taken, follows, unigram = Counter(), Counter(), Counter()
-    for (history, word), n in pairs.items():
-        follows[history] += n
-        taken[history] += n * (1 - discount[n - 1]) if n <= 5 else 0
-        unigram[history] += (counts[word] + 0.1) / norm
-
+    grams, follows, taken, followers, discounts = {}, Counter(), Counter(), defaultdict(list), {}
+    for size in (2, 3):
+        found = Counter(g for t in learned for g in zip(*((["begin"] * (size - 1) + t)[i:] for i in range(size))))
+        sizes = Counter(found.values())
+        discounts[size] = language_model.good_turing(np.array([sizes[n] for n in range(1, 7)], float))
+        grams |= found
+        for (*history, word), n in found.items():
+            follows[tuple(history)] += n
+            taken[tuple(history)] += n * (1 - discounts[size][n - 1]) if n <= 5 else 0
+            followers[tuple(history)].append(word)
+
+    @cache
+    def weight(history):
+        return (1 + taken[history]) / (follows[history] + 1) / (1 - sum(probability(history[1:], w) for w in followers[history]))
+
+    @cache
     def probability(history, word):
-        if n := pairs[history, word]:
-            return n * (discount[n - 1] if n <= 5 else 1) / (follows[history] + 1)
-        return (1 + taken[history]) / (follows[history] + 1) / (1 - unigram[history]) * (counts[word] + 0.1) / norm
+        if not history:
+            return (counts[word] + 0.1) / norm
+        if n := grams.get((*history, word)):
+            return n * (discounts[len(history) + 1][n - 1] if n <= 5 else 1) / (follows[history] + 1)
+        return weight(history) * probability(history[1:], word)
 
-    for history in ("begin", b"the", b"w7", b"unheard"):
+    for history in (("begin", "begin"), ("begin", b"the"), (b"of", b"the"), (b"rare1", b"rare2"), (b"unheard", b"w7"), (b"w7",)):
         assert sum(probability(history, w) for w in [*counts, "unknown"]) == pytest.approx(1)
     expected = sorted((str(doc), len(t), sum(counts[w] > 0 for w in t), total,
                        sum(log10((counts[w] + 0.1) / norm) for w in t),
-                       sum(log10(probability(h, w)) for h, w in zip(["begin", *t], t))) for doc, t in texts)
+                       sum(log10(probability((u, v), w)) for u, v, w in zip(["begin", "begin", *t], ["begin", *t], t)))
+                      for doc, t in texts)
     got = sorted((str(r["doc_id"]), r["n_tokens"], r["n_known"], r["train_tokens"], r["base_score"], r["score"])
                  for r in language_model.score_texts(odd_docs, F.col("doc_id") % 4 != 0).collect())
     assert [g[:4] for g in got] == [e[:4] for e in expected]
