@@ -103,4 +103,4 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Training schedule that mixes the sources by temperature."""
-    return mixing.mix_sources(table(spark, folder, "documents"))
+    return mixing.mix_sources(table(spark, folder, "documents"), tokenizer_path())

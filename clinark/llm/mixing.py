@@ -1,7 +1,7 @@
 """Mixing sources to target weights by temperature.
 
-A source's weight is its share of all tokens raised to an exponent and
-normalised.  At 1 the sources keep their shares; towards 0 they become equal.
+A source's weight is its share of all tokens, as the tokenizer counts them,
+raised to an exponent and normalised.  At 1 the sources keep their shares; towards 0 they become equal.
 The exponent is the smallest one that keeps the mix's entropy under a target
 and reads no source more often than a limit.  The weights are then realised:
 a source's documents are dealt into blocks, each pass over the source takes its
@@ -10,16 +10,14 @@ blocks in a new pseudo-random order, and the last pass stops at the budget.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from math import log
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.scratch import materialize
-from .tokens import utf8_texts
+from .tokens import count_tokens
 
 PASSES = 2.0            # most often that a source is read
 EVENNESS = 0.95         # most entropy of the mix, as a share of that of equal weights
@@ -73,15 +71,10 @@ def solve_mix(sources: DataFrame, budget: int | None = None, passes: float = PAS
     return Mix(high, scales([high])[0][0], total)
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """doc_id, source and tokens (white-space separated words) of every whole text."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch({"doc_id": batch.column(0), "source": batch.column(1), "tokens": pa.array(
-                [len(t.split()) for t in utf8_texts(batch.column(2))], pa.int64())})
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "source", "text").mapInArrow(count, f"doc_id {kind}, source string, tokens long")
+def count_by_source(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """doc_id, source and tokens of every whole text."""
+    keyed = docs.select(F.struct("doc_id", "source").alias("doc_id"), "text")
+    return count_tokens(keyed, tokenizer_path).select("doc_id.doc_id", "doc_id.source", F.col("n_tokens").alias("tokens"))
 
 
 def _source() -> Column:
@@ -120,13 +113,14 @@ def plan_blocks(counted: DataFrame, budget: int | None = None, passes: float = P
             .filter("done < passes").select("source_key", "blocks", "block", "pass", (F.col("done") / F.col("passes")).alias("place")))
 
 
-def mix_sources(docs: DataFrame, budget: int | None = None, passes: float = PASSES, evenness: float = EVENNESS) -> DataFrame:
+def mix_sources(docs: DataFrame, tokenizer_path: str, budget: int | None = None, passes: float = PASSES,
+                evenness: float = EVENNESS) -> DataFrame:
     """The training schedule: doc_id, source, tokens, pass (from 0) and place for each reading of a document.
 
     A null source counts as a source of its own, and null and empty texts as
     documents without tokens.  Rows that repeat an id are all scheduled.
     """
-    counted = materialize(count_words(docs), "words")
+    counted = materialize(count_by_source(docs, tokenizer_path), "tokens")
     return _schedule(counted, plan_blocks(counted, budget, passes, evenness)).select(
         "doc_id", "source", "tokens", "pass", "place")
 
@@ -138,9 +132,10 @@ def _schedule(docs: DataFrame, blocks: DataFrame) -> DataFrame:
             .join(blocks.drop("blocks"), ["source_key", "block"]))
 
 
-def repeat_by_mix(docs: DataFrame, budget: int | None = None, passes: float = PASSES, evenness: float = EVENNESS) -> DataFrame:
+def repeat_by_mix(docs: DataFrame, tokenizer_path: str, budget: int | None = None, passes: float = PASSES,
+                  evenness: float = EVENNESS) -> DataFrame:
     """The documents with their columns unchanged, one row for each time that the mix reads them."""
-    counted = materialize(count_words(docs), "words")
+    counted = materialize(count_by_source(docs, tokenizer_path), "tokens")
     blocks = plan_blocks(counted, budget, passes, evenness)
     copies = (_schedule(counted.select("doc_id", "source").distinct(), blocks)
               .groupBy("doc_id", F.col("source_key")).agg(F.count("*").alias("copies")))

@@ -31,7 +31,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat documents of small sources up to their target weight."""
-    return mixing.repeat_by_mix(docs)
+    return mixing.repeat_by_mix(docs, jobs.tokenizer_path())
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -134,15 +134,24 @@ def test_top_matches(spark):
     assert top_matches(rows.limit(0), F.lit(True)).collect() == []
 
 
-def test_mix_reads_all_within_limits(odd_docs, odd_rows, no_docs, monkeypatch):
+def test_mix_reads_all_within_limits(odd_docs, odd_rows, no_docs, tokenizer_path, monkeypatch):
     monkeypatch.setattr(mixing, "BLOCK_TOKENS", 200)
-    plan = mixing.mix_sources(odd_docs, evenness=1.0).collect()
+    plan = mixing.mix_sources(odd_docs, tokenizer_path, evenness=1.0).collect()
     read = Counter((r["doc_id"], r["source"]) for r in plan)
     assert set(read) == {(r[0], r[3]) for r in odd_rows}
     assert {r["pass"] for r in plan} <= {0, 1} and all(0 <= r["place"] < 1 for r in plan)
-    repeated = mixing.repeat_by_mix(odd_docs, evenness=1.0)
+    repeated = mixing.repeat_by_mix(odd_docs, tokenizer_path, evenness=1.0)
     assert repeated.columns == odd_docs.columns and repeated.count() >= len(odd_rows)
-    assert mixing.mix_sources(no_docs).collect() == [] and mixing.repeat_by_mix(no_docs).collect() == []
+    assert mixing.mix_sources(no_docs, tokenizer_path).collect() == [] and mixing.repeat_by_mix(no_docs, tokenizer_path).collect() == []
+
+
+def test_mix_counts_what_the_tokenizer_makes(spark, tokenizer_path):
+    """A text without spaces has as many tokens as the tokenizer gives it, not one."""
+    texts = {"spaced": "some plain words " * 20, "unspaced": "東京都は日本の首都です" * 20}
+    docs = spark.createDataFrame([(i, s, t) for i, (s, t) in enumerate(texts.items())], "doc_id long, source string, text string")
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    assert {r["source"]: r["tokens"] for r in mixing.mix_sources(docs, tokenizer_path).collect()} == {
+        s: len(tokenizer.encode(t, add_special_tokens=False).ids) for s, t in texts.items()}
 
 
 def test_mix_exponent(spark):
