@@ -13,7 +13,7 @@ from clinark.models import evaluation, training
 from clinark.models.training import GridResult, Tuned, choose_champion
 from clinark.plans import context, jobs, model_jobs
 
-from conftest import data_dir
+from data_folders import data_dir
 
 
 def brute_auc(rows):

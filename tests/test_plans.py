@@ -6,7 +6,7 @@ import pytest
 
 from clinark.plans import jobs, model_jobs
 
-from conftest import data_dir
+from data_folders import data_dir
 
 JOBS = ["patient_dim", "encounter_dim", "diagnosis_fact", "readmission_label", "followup_pairs",
         "build_encounter_features", "readmission_rate_by_class", "readmission_rate_by_payer",

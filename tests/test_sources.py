@@ -12,7 +12,7 @@ from clinark.sources.extracts import CLINICAL_EXTRACTS, ingest_directory, ingest
 from clinark.sources.store import TableStore
 
 from compare import normalise
-from conftest import data_dir
+from data_folders import data_dir
 
 
 def test_csv_extracts_keep_text_ids_and_match_headers_in_any_case(spark):

@@ -8,7 +8,7 @@ from clinark.plans import jobs, model_jobs
 from clinark.plans.statements import statement, statement_names
 
 from compare import assert_same
-from conftest import data_dir
+from data_folders import data_dir
 
 
 @pytest.mark.parametrize("data_set", ["sf0.001", "odd"])
