@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import scratch_root
-from . import language_model, mixing, near_duplicates, phrases, repeats, token_files, tokens, top_matches, toxicity
+from . import centroids, fingerprints, language_model, mixing, near_duplicates, phrases, repeats, token_files, tokens, top_matches, toxicity
 from .html_text import extract_articles
 from .texts import crc_of_id
 
@@ -104,3 +104,14 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Training schedule that mixes the sources by temperature."""
     return mixing.mix_sources(table(spark, folder, "documents"), tokenizer_path())
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every vector of 64 components."""
+    weights = centroids.whole_components("embedding", 1024, 64).alias("weights")
+    return centroids.cluster_vectors(table(spark, folder, "embeddings").select("vec_id", weights))
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document, and its group of similar ones."""
+    return fingerprints.find_similar_fingerprints(table(spark, folder, "documents"))
