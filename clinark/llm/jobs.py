@@ -18,9 +18,16 @@ from .html_text import extract_articles
 from .texts import crc_of_id
 
 TOKENIZER = "word_bpe_49k.json"
+BATCH_BYTES = 8 << 20
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A corpus table.
+
+    Python tasks of the session then get their rows in batches of BATCH_BYTES:
+    by default a batch has 10,000 texts, however long they are.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

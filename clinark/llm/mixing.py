@@ -1,15 +1,17 @@
 """Mixing sources to target weights by temperature.
 
 A source's weight is its share of all tokens, as the tokenizer counts them,
-raised to an exponent and normalised.  At 1 the sources keep their shares; towards 0 they become equal.
-The exponent is the smallest one that keeps the mix's entropy under a target
-and reads no source more often than a limit.  The weights are then realised:
+raised to an exponent and normalised.  At 1 the sources keep their shares; towards
+0 they become equal, and above 1 the large ones gain.  The exponent is the smallest
+one that keeps the mix's entropy under a target and reads no source more often than
+a limit.  The weights are then realised:
 a source's documents are dealt into blocks, each pass over the source takes its
 blocks in a new pseudo-random order, and the last pass stops at the budget.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from math import log
 
@@ -22,6 +24,7 @@ from .tokens import count_tokens
 PASSES = 2.0            # most often that a source is read
 EVENNESS = 0.95         # most entropy of the mix, as a share of that of equal weights
 BLOCK_TOKENS = 100_000  # tokens of a block, about
+LARGEST = 8.0           # exponent at which all but the largest source has all but vanished
 STEPS, PARTS = 10, 8    # rounds of bisection, each narrowing the exponent's range to one of so many parts
 
 
@@ -46,29 +49,35 @@ def solve_mix(sources: DataFrame, budget: int | None = None, passes: float = PAS
     sources keep their shares.  Only sums over the sources reach the driver.
     """
     sources = sources.filter("tokens > 0")
-    total, count, most = sources.agg(F.sum("tokens"), F.count("*"), F.max("tokens")).first()
+    total, count, most, least = sources.agg(F.sum("tokens"), F.count("*"), F.max("tokens"), F.min("tokens")).first()
     if not count:
         return Mix(1.0, 1.0, 0)
     share = F.col("tokens") / F.lit(float(total))
 
-    def scales(exponents: list[float]) -> list[tuple[float, bool]]:
-        """For each exponent its scale, and whether the mix keeps to both limits."""
+    def scales(exponents: list[float]) -> list[tuple[float, bool, bool]]:
+        """For each exponent its scale, and whether the mix keeps to the entropy and to the passes."""
         sums = [s for a in exponents for s in
                 (F.sum(share ** a), F.sum(share ** a * F.log(share)), F.max(share ** (a - 1)))]
         row, out = sources.agg(*sums).first(), []
         for i, a in enumerate(exponents):
             norm, logs, oftenest = row[3 * i:3 * i + 3]
-            scale = budget / total / norm if budget else (most / total) ** (1 - a)
+            scale = budget / total / norm if budget else ((most if a <= 1 else least) / total) ** (1 - a)
             entropy = log(norm) - a * logs / norm
-            out.append((scale, entropy <= evenness * log(count) + 1e-9 and scale * oftenest <= passes + 1e-9))
+            out.append((scale, entropy <= evenness * log(count) + 1e-9, scale * oftenest <= passes + 1e-9))
         return out
 
-    low, high = 0.0, 1.0
-    for _ in range(STEPS):
-        grid = [low + (high - low) * i / PARTS for i in range(PARTS + 1)]
-        at = next((i for i, (_, good) in enumerate(scales(grid)) if good), PARTS)
-        low, high = grid[max(at - 1, 0)], grid[at]
-    return Mix(high, scales([high])[0][0], total)
+    def smallest(low: float, high: float, good: Callable[[tuple], bool]) -> float:
+        for _ in range(STEPS):
+            grid = [low + (high - low) * i / PARTS for i in range(PARTS + 1)]
+            at = next((i for i, found in enumerate(scales(grid)) if good(found)), PARTS)
+            low, high = grid[max(at - 1, 0)], grid[at]
+        return high
+
+    exponent = smallest(0.0, 1.0, lambda found: found[1] and found[2])
+    if exponent == 1.0:  # perhaps the entropy must fall below that of the shares
+        exponent = smallest(1.0, LARGEST, lambda found: found[1])
+    scale, *kept = scales([exponent])[0]
+    return Mix(exponent, scale, total) if all(kept) else Mix(1.0, scales([1.0])[0][0], total)
 
 
 def count_by_source(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -77,9 +86,9 @@ def count_by_source(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     return count_tokens(keyed, tokenizer_path).select("doc_id.doc_id", "doc_id.source", F.col("n_tokens").alias("tokens"))
 
 
-def _source() -> Column:
+def _source(column: str = "source") -> Column:
     """The source as a key that null has as well."""
-    return F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
+    return F.coalesce(F.concat(F.lit("="), column), F.lit(""))
 
 
 def _block(blocks: Column) -> Column:
@@ -139,7 +148,6 @@ def repeat_by_mix(docs: DataFrame, tokenizer_path: str, budget: int | None = Non
     blocks = plan_blocks(counted, budget, passes, evenness)
     copies = (_schedule(counted.select("doc_id", "source").distinct(), blocks)
               .groupBy("doc_id", F.col("source_key")).agg(F.count("*").alias("copies")))
-    keyed = docs.withColumn("source_key", _source())
-    same = keyed["doc_id"].eqNullSafe(copies["doc_id"]) & (keyed["source_key"] == copies["source_key"])
-    return (keyed.join(copies, same).select(*(keyed[c] for c in docs.columns), F.expr("explode(sequence(1, copies))").alias("copy"))
-            .select(docs.columns))
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (_source("row.source") == F.col("source_key"))
+    return rows.join(copies, same).select("row", F.expr("explode(sequence(1, copies))")).select("row.*")

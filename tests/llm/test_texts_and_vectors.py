@@ -164,3 +164,34 @@ def test_mix_exponent(spark):
     weights /= weights.sum()
     assert -(weights * np.log(weights)).sum() == pytest.approx(0.9 * np.log(3), rel=1e-4)
     assert [mix.scale * (t / 1600) ** (mix.exponent - 1) * t for t in tokens] == pytest.approx(list(1600 * weights), rel=1e-6)
+
+
+def test_mix_meets_a_target_entropy_below_that_of_the_shares(spark):
+    tokens = [500, 400, 300, 200]
+    sources = spark.createDataFrame([(f"s{i}", t) for i, t in enumerate(tokens)], "source_key string, tokens long")
+    mix = mixing.solve_mix(sources, budget=1000, passes=100, evenness=0.5)
+    weights = np.array(tokens) ** mix.exponent
+    weights /= weights.sum()
+    assert mix.exponent > 1 and -(weights * np.log(weights)).sum() / np.log(4) == pytest.approx(0.5, abs=1e-3)
+    assert mixing.solve_mix(sources, budget=1000, passes=1.1, evenness=0.5).exponent == 1  # out of reach
+
+
+def test_mix_schedule_keeps_budget_and_weights(spark, tokenizer_path, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCK_TOKENS", 50)
+    # Made-up documents of ten tokens, whose columns clash with names used inside.
+    rows = [(i, "a b c d e f g h i j", "big" if i % 5 else "small", i, i, "k") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copies long, copy long, source_key string")
+    budget = 4000
+    plan = mixing.mix_sources(docs, tokenizer_path, budget=budget, passes=3, evenness=0.99).collect()
+    mix = mixing.solve_mix(spark.createDataFrame([("b", 2400), ("s", 600)], "source_key string, tokens long"), budget, 3, 0.99)
+    for source, tokens in (("big", 2400), ("small", 600)):
+        read = [r for r in plan if r["source"] == source]
+        due = mix.scale * (tokens / 3000) ** mix.exponent * 3000
+        assert abs(sum(r["tokens"] for r in read) - due) <= 120  # the last block is read whole
+        for i in range(int(due / tokens)):  # a full pass reads each document once
+            assert sorted(r["doc_id"] for r in read if r["pass"] == i) == sorted(r[0] for r in rows if r[2] == source)
+        half = sum(r["tokens"] for r in read if r["place"] < 0.5)
+        assert abs(half - due / 2) <= 240
+    repeated = mixing.repeat_by_mix(docs, tokenizer_path, budget=budget, passes=3, evenness=0.99)
+    assert repeated.columns == docs.columns
+    assert sorted(tuple(r) for r in repeated.collect()) == sorted(rows[r["doc_id"]] for r in plan)
