@@ -18,7 +18,7 @@ from .html_text import extract_articles
 from .texts import crc_of_id
 
 TOKENIZER = "word_bpe_49k.json"
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -84,10 +84,10 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return top_matches.top_matches(vectors, F.expr("vec_id % 50 = 0"), 5)
 
 
-def write_and_read_tokens(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def write_and_read_tokens(spark: SparkSession, docs: DataFrame, known_pieces: int = tokens.KNOWN_PIECES) -> DataFrame:
     """Write token-id files to a new folder and read them back."""
     path = new_folder(spark, "tokens")
-    token_files.write_token_files(docs, path, tokenizer_path())
+    token_files.write_token_files(docs, path, tokenizer_path(), known_pieces=known_pieces)
     return token_files.summarize_token_files(spark, path)
 
 

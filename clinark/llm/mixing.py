@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.scratch import materialize
-from .tokens import count_tokens
+from .tokens import KNOWN_PIECES, count_tokens
 
 PASSES = 2.0            # most often that a source is read
 EVENNESS = 0.95         # most entropy of the mix, as a share of that of equal weights
@@ -80,10 +80,10 @@ def solve_mix(sources: DataFrame, budget: int | None = None, passes: float = PAS
     return Mix(exponent, scale, total) if all(kept) else Mix(1.0, scales([1.0])[0][0], total)
 
 
-def count_by_source(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+def count_by_source(docs: DataFrame, tokenizer_path: str, known_pieces: int = KNOWN_PIECES) -> DataFrame:
     """doc_id, source and tokens of every whole text."""
     keyed = docs.select(F.struct("doc_id", "source").alias("doc_id"), "text")
-    return count_tokens(keyed, tokenizer_path).select("doc_id.doc_id", "doc_id.source", F.col("n_tokens").alias("tokens"))
+    return count_tokens(keyed, tokenizer_path, known_pieces=known_pieces).select("doc_id.doc_id", "doc_id.source", F.col("n_tokens").alias("tokens"))
 
 
 def _source(column: str = "source") -> Column:
@@ -142,9 +142,9 @@ def _schedule(docs: DataFrame, blocks: DataFrame) -> DataFrame:
 
 
 def repeat_by_mix(docs: DataFrame, tokenizer_path: str, budget: int | None = None, passes: float = PASSES,
-                  evenness: float = EVENNESS) -> DataFrame:
+                  evenness: float = EVENNESS, known_pieces: int = KNOWN_PIECES) -> DataFrame:
     """The documents with their columns unchanged, one row for each time that the mix reads them."""
-    counted = materialize(count_by_source(docs, tokenizer_path), "tokens")
+    counted = materialize(count_by_source(docs, tokenizer_path, known_pieces), "tokens")
     blocks = plan_blocks(counted, budget, passes, evenness)
     copies = (_schedule(counted.select("doc_id", "source").distinct(), blocks)
               .groupBy("doc_id", F.col("source_key")).agg(F.count("*").alias("copies")))

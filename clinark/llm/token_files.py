@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tokens import encoder, utf8_texts
+from .tokens import KNOWN_PIECES, encoder, utf8_texts
 
 ORC_OPTIONS = {
     "compression": "zstd",
@@ -29,12 +29,14 @@ ORC_OPTIONS = {
 ROWS = 500  # documents written or checked as one Arrow batch
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = 1) -> None:
+def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = 1,
+                      known_pieces: int = KNOWN_PIECES) -> None:
     """Encode every text, append ``end_id`` and write the ids to ORC files under ``path``.
 
     Files follow ascending ``doc_id`` (null first).  Each row holds its shard,
     its start among the ids of that shard, its length and its ids.  A null text
     is an empty document.  Rows that repeat an id are all written, side by side.
+    ``known_pieces`` trades memory for time, as in ``count_tokens``.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, before = TaskContext.get().partitionId(), 0
@@ -42,7 +44,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         for whole in batches:
             for at in range(0, whole.num_rows, ROWS):
                 batch = whole.slice(at, ROWS)
-                rows = [b"".join(ids) + end for ids in encoder(tokenizer_path).encode(utf8_texts(batch.column(1)))]
+                rows = [b"".join(ids) + end for ids in encoder(tokenizer_path, known_pieces).encode(utf8_texts(batch.column(1)))]
                 lengths = np.array([len(r) // 4 for r in rows], np.int64)
                 ends = np.cumsum(lengths)
                 ids = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(rows))])

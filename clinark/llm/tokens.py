@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from .texts import string_buffers
 
-KNOWN_PIECES = 600_000      # pieces a worker remembers; later ones are encoded again when they return
+KNOWN_PIECES = 600_000      # pieces a worker remembers, in about 150 MB; later ones are encoded again when they return
 TEXT_BYTES = 1 << 19        # bytes of text whose pieces are looked up together
 LINE_BYTES = 512            # bytes of pieces joined into one line for the tokenizer
 LINES = 256                 # lines in a batch
@@ -32,13 +32,14 @@ class PieceEncoder:
     texts are read as the tokenizer reads them by default.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, known_pieces: int = KNOWN_PIECES):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[bytes, bytes] = {}
+        self.known_pieces = known_pieces
         whole, left, right = (self._ids(x) for x in ("north  \n wind, south", "north", "wind, south"))
         self.splits_at_space = whole == left + right
 
@@ -85,16 +86,16 @@ class PieceEncoder:
                 self.known.update((t, np.array(self._ids(t.decode()), "<u4").tobytes()) for t in new)
             for pieces in split:
                 yield list(map(self.known.__getitem__, pieces))
-            if len(self.known) > KNOWN_PIECES:
+            if len(self.known) > self.known_pieces:
                 for piece in new:
                     del self.known[piece]
             at = end
 
 
-@lru_cache(maxsize=2)
-def encoder(path: str) -> PieceEncoder:
+@lru_cache(maxsize=1)
+def encoder(path: str, known_pieces: int = KNOWN_PIECES) -> PieceEncoder:
     """One encoder per worker process, kept between tasks."""
-    return PieceEncoder(path)
+    return PieceEncoder(path, known_pieces)
 
 
 def utf8_texts(column: pa.Array) -> list[bytes]:
@@ -104,17 +105,18 @@ def utf8_texts(column: pa.Array) -> list[bytes]:
     return [data[a:b] for a, b in zip(offsets, offsets[1:])]
 
 
-def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 2048) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 2048, known_pieces: int = KNOWN_PIECES) -> DataFrame:
     """Bytes and tokens of every text, and whether it has more than ``limit`` tokens.
 
     One row per input row; a null text counts as empty and a null id stays null.
     Columns besides ``doc_id`` and ``text`` are not read.  ``tokenizer_path``
-    must be readable on every executor.
+    must be readable on every executor; with fewer ``known_pieces`` each of its
+    Python workers takes less memory and more time.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = utf8_texts(batch.column(1))
-            tokens = [sum(map(len, ids)) // 4 for ids in encoder(tokenizer_path).encode(texts)]
+            tokens = [sum(map(len, ids)) // 4 for ids in encoder(tokenizer_path, known_pieces).encode(texts)]
             yield pa.record_batch({
                 "doc_id": batch.column(0),
                 "n_bytes": pa.array(list(map(len, texts)), pa.int64()),
