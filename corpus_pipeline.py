@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from clinark.llm import jobs, mixing, near_duplicates, phrases, toxicity
 from clinark.sources.scratch import materialize
 
+# Python workers outlive a stage, so what one remembers takes memory from the next.
+KNOWN_PIECES = 150_000
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that the classifier takes for toxic."""
@@ -31,12 +34,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat documents of small sources up to their target weight."""
-    return mixing.repeat_by_mix(docs, jobs.tokenizer_path())
+    return mixing.repeat_by_mix(docs, jobs.tokenizer_path(), known_pieces=KNOWN_PIECES)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Write token-id files, and return what they hold for each document."""
-    return jobs.write_and_read_tokens(spark, docs)
+    return jobs.write_and_read_tokens(spark, docs, KNOWN_PIECES)
 
 
 STAGES = [
