@@ -2,9 +2,8 @@
 
 Parquet enforces no primary, unique, not-null or foreign keys, so each rule is
 a query that returns its violations; an empty result means the rule holds.
-Every check aggregates before it joins: a value is counted once per distinct
-value (map-side), so a key that fills a third of a table is one row by the
-time it reaches a shuffle.
+Integer keys are compared as bitmaps, texts as counts per distinct value, so a key
+that fills a third of a table is one row by the time it reaches a shuffle.
 """
 
 from __future__ import annotations
@@ -15,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..sources.scratch import materialize
 from .facts import FACTS
+from .key_bitmaps import dangling_keys, key_bitmaps, repeated_keys
 from .lookups import CODE_LOOKUPS, LABEL_LOOKUPS, PARTY_LOOKUPS, key_column
 
 LABEL_LOOKUP_NAMES = tuple(LABEL_LOOKUPS) + tuple(PARTY_LOOKUPS)
@@ -53,7 +54,7 @@ def not_null_rules() -> list[tuple[str, str]]:
                                              "encounter_code_key", "reason_code_key")]
     for fact, (_, _, code_key, _) in FACTS.items():
         rules += [(fact, c) for c in (f"{fact}_key", "patient_key", "encounter_key", code_key)]
-    rules += [("encounter_fact", "encounter_key")]
+    rules += [("encounter_fact", "encounter_key"), ("encounter_fact", "patient_key")]
     return rules
 
 
@@ -70,12 +71,15 @@ def reference_rules() -> list[tuple[str, str, str, str]]:
     return rules
 
 
-def profile_columns() -> list[tuple[str, str]]:
-    """Every (table, column) whose values the unique and reference rules look at, each once."""
-    columns = unique_rules()
-    for child, column, parent, key in reference_rules():
-        columns += [(child, column), (parent, key)]
-    return list(dict.fromkeys(columns))
+def key_columns(tables: dict[str, DataFrame], unique: list[tuple[str, str]],
+                references: list[tuple[str, str, str, str]]) -> list[tuple[str, str]]:
+    """The integer columns that these rules look at, each once."""
+    columns = unique + [r[:2] for r in references] + [r[2:] for r in references]
+    return [c for c in dict.fromkeys(columns) if not _is_text(tables, c)]
+
+
+def _is_text(tables: dict[str, DataFrame], column: tuple[str, str]) -> bool:
+    return isinstance(tables[column[0]].schema[column[1]].dataType, T.StringType)
 
 
 def _by_table(columns: list[tuple[str, str]]) -> dict[str, list[str]]:
@@ -85,38 +89,33 @@ def _by_table(columns: list[tuple[str, str]]) -> dict[str, list[str]]:
     return out
 
 
-def key_profile(tables: dict[str, DataFrame], columns: list[tuple[str, str]] | None = None) -> DataFrame:
-    """``(table_name, column_name, key, text, count)``: how often each non-NULL value occurs.
+def _repeated_texts(tables: dict[str, DataFrame], columns: list[tuple[str, str]]) -> list[DataFrame]:
+    """Non-NULL texts that occur more than once, counted before they are shuffled."""
+    return [tables[table].where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value"))
+            .agg(F.count("*").alias("occurrences")).where("occurrences > 1")
+            .select(F.lit(table).alias("table_name"), F.lit(column).alias("columns"), "value", "occurrences")
+            for table, column in columns]
 
-    Surrogate keys stay numbers (``key``); ids, codes and descriptions are in
-    ``text``.  One scan per table stacks the rule columns into long rows, and
-    one aggregation, partly done before the shuffle, counts them.
-    """
-    frames = []
-    for table, names in _by_table(columns or profile_columns()).items():
-        is_text = {c: isinstance(tables[table].schema[c].dataType, T.StringType) for c in names}
-        values = ", ".join(f"'{c}', cast(null as bigint), `{c}`" if is_text[c]
-                           else f"'{c}', cast(`{c}` as bigint), cast(null as string)" for c in names)
-        frames.append(tables[table].select(F.lit(table).alias("table_name"),
-                                           F.expr(f"stack({len(names)}, {values})").alias("column_name", "key", "text")))
-    return (_union_all(frames).where("key IS NOT NULL OR text IS NOT NULL")
-            .groupBy("table_name", "column_name", "key", "text").count())
 
+def check_unique(tables: dict[str, DataFrame], rules: list[tuple[str, str]] | None = None,
+                 bitmaps: DataFrame | None = None) -> DataFrame:
+    """``(table_name, columns, value, occurrences)`` for every repeated non-NULL value.
 
-def _rules_frame(profile: DataFrame, rules: list[tuple], schema: str) -> DataFrame:
-    return F.broadcast(profile.sparkSession.createDataFrame(rules, schema))
+    Integer keys are checked as bitmaps; ``bitmaps`` may hold them already.
+    """
+    rules = rules or unique_rules()
+    texts = [r for r in rules if _is_text(tables, r)]
+    keys = [r for r in rules if r not in texts]
+    found = _repeated_texts(tables, texts)
+    repeated = repeated_keys(tables, bitmaps or key_bitmaps(tables, keys), keys) if keys else None
+    if repeated is not None:
+        found.append(repeated.select("table_name", F.col("column_name").alias("columns"), F.col("key").cast("string").alias("value"),
+                                     F.col("count").alias("occurrences")))
+    return _union_all(found) if found else _nothing(tables, "table_name string, columns string, value string, occurrences bigint")
 
 
-def check_unique(tables: dict[str, DataFrame], rules: list[tuple[str, str]] | None = None,
-                 profile: DataFrame | None = None) -> DataFrame:
-    """``(table_name, columns, value, occurrences)`` for every repeated non-NULL value."""
-    rules = rules or unique_rules()
-    profile = profile if profile is not None else key_profile(tables, rules)
-    wanted = _rules_frame(profile, rules, "table_name string, column_name string")
-    return (profile.where(F.col("count") > 1).join(wanted, ["table_name", "column_name"], "left_semi")
-            .select("table_name", F.col("column_name").alias("columns"),
-                    F.coalesce("text", F.col("key").cast("string")).alias("value"),
-                    F.col("count").alias("occurrences")))
+def _nothing(tables: dict[str, DataFrame], schema: str) -> DataFrame:
+    return next(iter(tables.values())).sparkSession.createDataFrame([], schema)
 
 
 def check_not_null(tables: dict[str, DataFrame], rules: list[tuple[str, str]] | None = None) -> DataFrame:
@@ -133,22 +132,19 @@ def check_not_null(tables: dict[str, DataFrame], rules: list[tuple[str, str]] |
     return _union_all(frames)
 
 
-def check_references(tables: dict[str, DataFrame], rules=None, profile: DataFrame | None = None) -> DataFrame:
+def check_references(tables: dict[str, DataFrame], rules: list[tuple[str, str, str, str]] | None = None,
+                     bitmaps: DataFrame | None = None) -> DataFrame:
     """``(table_name, column_name, value, count)`` for keys that point at no parent row.
 
-    Child keys arrive counted per distinct value; one anti-join on
-    (parent table, parent key, value) covers all references.
+    Child and parent keys are compared as bitmaps; ``bitmaps`` may hold them already.
     """
     rules = rules or reference_rules()
-    if profile is None:
-        columns = list(dict.fromkeys([(c, col) for c, col, _, _ in rules] + [(p, k) for _, _, p, k in rules]))
-        profile = key_profile(tables, columns)
-    mapping = _rules_frame(profile, rules, "table_name string, column_name string, parent string, parent_key string")
-    keys = profile.where(F.col("key").isNotNull())
-    parents = keys.select(F.col("table_name").alias("parent"), F.col("column_name").alias("parent_key"), "key")
-    return (keys.join(mapping, ["table_name", "column_name"], "inner")
-            .join(parents, ["parent", "parent_key", "key"], "left_anti")
-            .select("table_name", "column_name", F.col("key").alias("value"), "count"))
+    if bitmaps is None:
+        bitmaps = materialize(key_bitmaps(tables, key_columns(tables, [], rules)), "key_bitmaps")
+    dangling = dangling_keys(tables, bitmaps, rules)
+    if dangling is None:
+        return _nothing(tables, "table_name string, column_name string, value bigint, count bigint")
+    return dangling.withColumnRenamed("key", "value")
 
 
 # Text beyond this length is compared by its SHA-256 when values are counted.

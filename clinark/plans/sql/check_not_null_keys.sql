@@ -49,3 +49,4 @@ UNION ALL SELECT 'procedure_fact' AS table_name, 'patient_key' AS column_name, c
 UNION ALL SELECT 'procedure_fact' AS table_name, 'encounter_key' AS column_name, count_if(encounter_key IS NULL) AS nulls FROM procedure_fact
 UNION ALL SELECT 'procedure_fact' AS table_name, 'procedure_key' AS column_name, count_if(procedure_key IS NULL) AS nulls FROM procedure_fact
 UNION ALL SELECT 'encounter_fact' AS table_name, 'encounter_key' AS column_name, count_if(encounter_key IS NULL) AS nulls FROM encounter_fact
+UNION ALL SELECT 'encounter_fact' AS table_name, 'patient_key' AS column_name, count_if(patient_key IS NULL) AS nulls FROM encounter_fact

@@ -21,6 +21,7 @@ from ..operators.dimensions import ENCOUNTER_ROW, PATIENT_ROW, conflicting_ids
 from ..operators.facts import FACTS, build_event_fact
 from ..operators.features import encounter_features
 from ..operators.joins import hot_keys
+from ..operators.key_bitmaps import key_bitmaps
 from ..operators.labels import readmission_label
 from ..operators.lookups import (CODE_LOOKUPS, LABEL_LOOKUPS, LOOKUP_NAMES, build_lookup_bundle, from_bundle,
                                  sources_needed)
@@ -107,16 +108,15 @@ def build_feature_table(tables: dict[str, DataFrame], lookup_rows: dict[str, int
 def validate(tables: dict[str, DataFrame]) -> dict[str, int]:
     """Violation counts of the unique, not-NULL and reference rules.
 
-    The unique and reference rules read one profile of key values, written to
-    the scratch folder; NULLs are counted where the rows lie.
+    The unique and reference rules share one set of key bitmaps, written to the
+    scratch folder; NULLs are counted where the rows lie.
     """
-    profile = materialize(quality.key_profile(tables), "key_profile")
-    unique = quality.check_unique(tables, profile=profile).select(F.lit("unique").alias("rule"),
-                                                                  F.lit(1).alias("n"))
+    columns = quality.key_columns(tables, quality.unique_rules(), quality.reference_rules())
+    bitmaps = materialize(key_bitmaps(tables, columns), "key_bitmaps")
+    unique = quality.check_unique(tables, bitmaps=bitmaps).select(F.lit("unique").alias("rule"), F.lit(1).alias("n"))
     nulls = quality.check_not_null(tables).select(F.lit("not_null").alias("rule"),
                                                                    F.col("nulls").alias("n"))
-    references = quality.check_references(tables, profile=profile).select(F.lit("references").alias("rule"),
-                                                                          F.lit(1).alias("n"))
+    references = quality.check_references(tables, bitmaps=bitmaps).select(F.lit("references").alias("rule"), F.lit(1).alias("n"))
     counts = dict(unique.unionByName(nulls).unionByName(references).groupBy("rule").agg(F.sum("n")).collect())
     return {rule: int(counts.get(rule) or 0) for rule in ("unique", "not_null", "references")}
 
