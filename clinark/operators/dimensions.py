@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .joins import hot_keys, lookup_join, not_in_target, split_hot_join
+from .joins import hot_keys, lookup_join, new_rows, not_in_target, split_hot_join
 from .keys import assign_keys, max_key
 
 # Columns that make up one version of a delivered patient or encounter.
@@ -77,7 +77,7 @@ def build_patient_dim(patients: DataFrame, lookups: dict[str, DataFrame],
     lookup_rows = lookup_rows or {}
     clean = single_version_rows(patients, PATIENT_ROW)
     clean = _exclude_quarantined(clean, "id", quarantine, "patients")
-    new = not_in_target(clean, existing, {"id": "patient_id"})
+    new = new_rows(clean, existing, {"id": "patient_id"})
     for name, column in (("gender_dim", "gender"), ("race_dim", "race"), ("ethnicity_dim", "ethnicity")):
         key_col = name[: -len("_dim")] + "_key"
         new = lookup_join(new, lookups[name], column, "description", key_col,
@@ -102,7 +102,7 @@ def build_encounter_dim(encounters: DataFrame, patient_dim: DataFrame, lookups:
     lookup_rows = lookup_rows or {}
     clean = single_version_rows(encounters, ENCOUNTER_ROW)
     clean = _exclude_quarantined(clean, "id", quarantine, "encounters")
-    new = not_in_target(clean, existing, {"id": "encounter_id"})
+    new = new_rows(clean, existing, {"id": "encounter_id"})
     patients = patient_dim.select(F.col("patient_id").alias("_pid"), "patient_key")
     if hot_patients is None:
         hot_patients = hot_keys(encounters.select("patient"), "patient")

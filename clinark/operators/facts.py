@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .joins import hot_keys, maybe_broadcast, not_in_target, split_hot_join
+from .joins import hot_keys, maybe_broadcast, new_rows, split_hot_join
 from .keys import assign_keys, max_key
 
 # fact name -> (source extract, code lookup, code key column, column prefix)
@@ -49,9 +49,7 @@ def build_event_fact(fact_name: str, events: DataFrame, patient_dim: DataFrame,
         hot_patients = hot_keys(events.select("patient"), "patient")
     resolved = split_hot_join(resolved, patient_dim.select(F.col("patient_id").alias("_pid"), "patient_key"),
                               "patient", "_pid", hot_patients, "inner").drop("_pid")
-    if existing is not None:
-        loaded_pairs = existing.select("encounter_key", key_col).distinct()
-        resolved = not_in_target(resolved, loaded_pairs, ["encounter_key", key_col])
+    resolved = new_rows(resolved, existing, ["encounter_key", key_col])
     keyed = assign_keys(resolved, ["encounter", "code", "patient", "start", "stop"], f"{fact_name}_key",
                         offset=max_key(existing, f"{fact_name}_key"))
     keyed = keyed.select(

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.scratch import materialize
+
 # Largest lookup that is broadcast to every executor.
 BROADCAST_MAX_ROWS = 2_000_000
 BROADCAST_MAX_BYTES = 1 << 30
@@ -30,7 +32,10 @@ def small_enough(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: i
 
 def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
                     known_rows: int | None = None) -> DataFrame:
-    """Broadcast hint for ``df`` if its checked size allows, else ``df`` as is."""
+    """Broadcast hint for ``df`` if its checked size allows, else ``df`` as is.
+
+    ``known_rows`` is a size from ``lookups.lookup_rows``, which counts long texts as more rows.
+    """
     rows_ok = known_rows <= max_rows if known_rows is not None else small_enough(df, max_rows)
     return F.broadcast(df) if rows_ok else df
 
@@ -88,6 +93,22 @@ def split_hot_join(probe: DataFrame, dim: DataFrame, probe_col: str, dim_col: st
             .unionByName(cold_part.join(dim, condition(cold_part, dim), how)))
 
 
+def new_rows(delivery: DataFrame, loaded: DataFrame | None, keys: list[str] | dict[str, str]) -> DataFrame:
+    """Rows of ``delivery`` whose key is not loaded yet; ``keys`` as in ``not_in_target``.
+
+    The delivery is written once.  If its keys are few, they are sent to the
+    loaded rows, which stay where they lie: only those that match are shuffled.
+    """
+    if loaded is None:
+        return delivery
+    delivery = materialize(delivery, "delivery")
+    pairs = dict(zip(keys, keys)) if isinstance(keys, list) else dict(keys)
+    asked = delivery.select(*[F.col(left).alias(right) for left, right in pairs.items()]).distinct()
+    if small_enough(asked):
+        loaded = loaded.select(*pairs.values()).join(F.broadcast(asked), list(pairs.values()), "left_semi")
+    return not_in_target(delivery, loaded, keys)
+
+
 def not_in_target(df: DataFrame, target: DataFrame | None, keys: list[str] | dict[str, str]) -> DataFrame:
     """Rows of ``df`` whose key is absent from ``target`` (``NOT EXISTS``).
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .joins import BROADCAST_MAX_BYTES, BROADCAST_MAX_ROWS
 from .keys import assign_keys
 
 BUNDLE_SCHEMA = "lookup string, key int, code string, description string"
@@ -89,6 +90,13 @@ def seed_bundle(spark: SparkSession, names=None) -> DataFrame:
     return spark.createDataFrame(rows, BUNDLE_SCHEMA)
 
 
+def lookup_rows(bundle: DataFrame) -> dict[str, int]:
+    """Rows of each lookup, or as many as its text would fill at the widest that a broadcast allows."""
+    width = BROADCAST_MAX_BYTES // BROADCAST_MAX_ROWS
+    size = sum((F.coalesce(F.octet_length(c), F.lit(0)) for c in ("code", "description")), F.lit(0))
+    return dict(bundle.groupBy("lookup").agg(F.greatest(F.count("*"), F.ceil(F.sum(size) / width))).collect())
+
+
 def build_lookup_bundle(sources: dict[str, DataFrame], existing: DataFrame | None = None,
                         populate_parties: bool = False, only_new: bool = False,
                         names: tuple[str, ...] | None = None) -> DataFrame:

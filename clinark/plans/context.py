@@ -1,9 +1,9 @@
-"""Per-application working state for jobs that run over a folder of extracts.
+"""Working state of jobs that run over a folder of extracts: staging, warehouse and champion.
 
-Many jobs need the same warehouse.  Building it once per application and
-source folder, publishing it under the shared scratch folder, and letting
-every later job scan the published tables is how a data team would run them:
-the build is a job of its own, and reports read its output.
+Many jobs need the same warehouse.  It is built once per source folder, and every
+later job scans the published tables.  By default they are published under the
+application's scratch folder; with ``spark.clinark.home`` set, later applications
+find the warehouse and the champion there and neither rebuild nor retrain.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from ..sources.store import TableStore, read_text, write_text
 from .warehouse import READMISSION, Warehouse, build_warehouse
 
 _LOCK = threading.RLock()
+HOME = "spark.clinark.home"
 
 
 def _slug(*parts: str) -> str:
@@ -30,8 +31,13 @@ def _slug(*parts: str) -> str:
 
 
 def work_store(spark: SparkSession, source_dir: str, purpose: str) -> TableStore:
-    """A table store private to one source folder and purpose in this application."""
-    return TableStore(spark, f"{scratch_root(spark)}/{purpose}-{_slug(source_dir.rstrip('/'), purpose)}")
+    """A table store for one source folder and purpose.
+
+    It belongs to this application, unless the setting ``spark.clinark.home``
+    names a folder: what is built there stays for later applications.
+    """
+    root = (spark.conf.get(HOME, None) or scratch_root(spark)).rstrip("/")
+    return TableStore(spark, f"{root}/{purpose}-{_slug(source_dir.rstrip('/'), purpose)}")
 
 
 def sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:

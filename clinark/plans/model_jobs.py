@@ -1,8 +1,9 @@
 """Named jobs of the model side: tuning, metrics, persistence, scoring, explanation.
 
 Like ``jobs``, each takes a SparkSession and a folder of extracts.  The
-champion is trained once per application and folder (``context.champion``)
-and every job that needs it loads the saved folder.
+champion is trained once (``context.champion``) and every job that needs it loads
+the saved folder: one that ``champion_path`` names, or that of ``spark.clinark.home``
+or of this application.
 """
 
 from __future__ import annotations
@@ -135,8 +136,8 @@ def champion_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     return before.join(after, "encounter_key", "inner")
 
 
-def score_feature_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    saved = context.champion(spark, source_dir)
+def score_feature_table(spark: SparkSession, source_dir: str, champion_path: str | None = None) -> DataFrame:
+    saved = context.champion(spark, source_dir, champion_path)
     return score_feature_rows(saved.model, _features(spark, source_dir))
 
 
@@ -145,10 +146,16 @@ def _requests(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def parse_requests(spark: SparkSession, source_dir: str) -> DataFrame:
-    accepted, _ = req.parse_requests(_requests(spark, source_dir))
+    """Requests whose every field has an acceptable value; the others go to the quarantine table."""
+    accepted, rejected = req.parse_requests(_requests(spark, source_dir))
+    _quarantine(spark, source_dir, rejected)
     return accepted.drop("received_at")
 
 
+def _quarantine(spark: SparkSession, source_dir: str, rejected: DataFrame) -> None:
+    context.work_store(spark, source_dir, "scoring").replace("quarantine", "rejected_requests", rejected)
+
+
 def rejected_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     _, rejected = req.parse_requests(_requests(spark, source_dir))
     return rejected.select("request_id", "body", "errors")
@@ -173,19 +180,18 @@ def request_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return req.request_features(accepted, dimension_mapping(spark, source_dir))
 
 
-def score_request_batch(spark: SparkSession, source_dir: str) -> DataFrame:
+def score_request_batch(spark: SparkSession, source_dir: str, champion_path: str | None = None) -> DataFrame:
     """Valid requests scored by the saved champion; rejected ones written to a quarantine table."""
-    saved = context.champion(spark, source_dir)
+    saved = context.champion(spark, source_dir, champion_path)
     scored, rejected = score_requests(saved.model, saved.mappings, _requests(spark, source_dir))
-    store = context.work_store(spark, source_dir, "scoring")
-    store.replace("quarantine", "rejected_requests", rejected)
+    _quarantine(spark, source_dir, rejected)
     return scored
 
 
-def score_request_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+def score_request_stream(spark: SparkSession, source_dir: str, champion_path: str | None = None) -> DataFrame:
     """The request table consumed as a stream and scored; the appended output table."""
     from ..streaming.scoring import run_scoring_stream
-    saved = context.champion(spark, source_dir)
+    saved = context.champion(spark, source_dir, champion_path)
     store = context.work_store(spark, source_dir, "scoring_stream")
     return run_scoring_stream(spark, f"{source_dir.rstrip('/')}/score_requests.parquet", saved.path, store.root)
 
@@ -207,8 +213,8 @@ def feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
     return explain.feature_importance(explain_linear(spark, source_dir))
 
 
-def _champion_attributions(spark: SparkSession, source_dir: str) -> DataFrame:
-    saved = context.champion(spark, source_dir)
+def _champion_attributions(spark: SparkSession, source_dir: str, champion_path: str | None) -> DataFrame:
+    saved = context.champion(spark, source_dir, champion_path)
     model = classifier_of(saved.model)
     train, test = datasets.temporal_split(_features(spark, source_dir))
     if hasattr(model, "coefficients"):
@@ -217,9 +223,9 @@ def _champion_attributions(spark: SparkSession, source_dir: str) -> DataFrame:
     return tree_attributions(model, test)
 
 
-def explain_champion(spark: SparkSession, source_dir: str) -> DataFrame:
+def explain_champion(spark: SparkSession, source_dir: str, champion_path: str | None = None) -> DataFrame:
     """The champion's test-row attributions, each with its feature's rank by mean |attribution|."""
-    attributions = _champion_attributions(spark, source_dir)
+    attributions = _champion_attributions(spark, source_dir, champion_path)
     ranking = explain.feature_importance(attributions)
     return attributions.join(F.broadcast(ranking), "feature", "inner").select(
         "encounter_key", "feature", "value", "contribution", "mean_abs", "rank")

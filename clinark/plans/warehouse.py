@@ -20,11 +20,11 @@ from ..operators.dimensions import build_encounter_dim, build_patient_dim, stagi
 from ..operators.dimensions import ENCOUNTER_ROW, PATIENT_ROW, conflicting_ids
 from ..operators.facts import FACTS, build_event_fact
 from ..operators.features import encounter_features
-from ..operators.joins import hot_keys
+from ..operators.joins import hot_keys, maybe_broadcast
 from ..operators.key_bitmaps import key_bitmaps
 from ..operators.labels import readmission_label
 from ..operators.lookups import (CODE_LOOKUPS, LABEL_LOOKUPS, LOOKUP_NAMES, build_lookup_bundle, from_bundle,
-                                 sources_needed)
+                                 lookup_rows, sources_needed)
 from ..sources.scratch import materialize
 from ..sources.store import StagedTable, TableStore
 
@@ -33,6 +33,8 @@ READMISSION = "readmission"
 QUARANTINE = "quarantine"
 # The twelve lookups are stored together in one small table.
 LOOKUP_BUNDLE = "lookups"
+# Largest key of each table when the feature table was last brought up to date.
+FEATURED = "featured_keys"
 
 DIMENSIONS = ("patient_dim", "encounter_dim")
 FACT_NAMES = tuple(FACTS)
@@ -68,7 +70,7 @@ class Warehouse:
         return self.store.read(QUARANTINE, "conflicting_ids")
 
     def lookup_rows(self) -> dict[str, int]:
-        return dict(self.store.read(CLINICAL, LOOKUP_BUNDLE).groupBy("lookup").count().collect())
+        return lookup_rows(self.store.read(CLINICAL, LOOKUP_BUNDLE))
 
 
 class _Stager:
@@ -135,20 +137,20 @@ def build_warehouse(spark: SparkSession, sources: dict[str, DataFrame], store: T
     bundle = stager.put(LOOKUP_BUNDLE, build_lookup_bundle(sources, populate_parties=populate_parties),
                         layer=CLINICAL)
     tables: dict[str, DataFrame] = {name: from_bundle(bundle, name) for name in LOOKUP_NAMES}
-    lookup_rows = dict(bundle.groupBy("lookup").count().collect())
+    rows = lookup_rows(bundle)
     hot = _hot_patients(sources)
     tables["patient_dim"] = stager.put(
         "patient_dim", build_patient_dim(sources["patients"], tables, quarantine=quarantine,
-                                         lookup_rows=lookup_rows))
+                                         lookup_rows=rows))
     tables["encounter_dim"] = stager.put(
         "encounter_dim", build_encounter_dim(sources["encounters"], tables["patient_dim"], tables,
-                                             quarantine=quarantine, lookup_rows=lookup_rows,
-                                             hot_patients=hot))
+                                             quarantine=quarantine, lookup_rows=rows, hot_patients=hot))
     for fact, (extract, lookup, _, _) in FACTS.items():
         tables[fact] = stager.put(
             fact, build_event_fact(fact, sources[extract], tables["patient_dim"], tables["encounter_dim"],
-                                   tables[lookup], lookup_rows=lookup_rows[lookup], hot_patients=hot))
-    tables["encounter_fact"] = stager.put("encounter_fact", build_feature_table(tables, lookup_rows))
+                                   tables[lookup], lookup_rows=rows[lookup], hot_patients=hot))
+    stager.put(FEATURED, latest_keys(tables), layer=READMISSION)
+    tables["encounter_fact"] = stager.put("encounter_fact", build_feature_table(tables, rows))
     if check:
         problems = validate(tables)
         if any(problems.values()):
@@ -174,8 +176,9 @@ def load_delivery(spark: SparkSession, warehouse: Warehouse, delivery: dict[str,
     Lookups are extended after their current maximum keys.  New patients come
     first, then new encounters of known patients, then events whose (encounter,
     code) the fact did not hold before; each gets keys after its table's
-    maximum.  Loaded rows never change, and a new id with disagreeing rows
-    joins the quarantine.  Only new rows are written.  Loading a delivery again
+    maximum.  Loaded rows never change.  A new id whose rows in this delivery
+    disagree is held out and joins the quarantine; one that was held out
+    earlier is loaded if this delivery has one version of it.  Only new rows are written.  Loading a delivery again
     adds nothing, so a load stopped half-way is simply run again.  Returns the
     number of rows appended per table.
     """
@@ -192,7 +195,7 @@ def load_delivery(spark: SparkSession, warehouse: Warehouse, delivery: dict[str,
         delivery, existing=store.read(CLINICAL, LOOKUP_BUNDLE), populate_parties=populate_parties, only_new=True, names=names))
     del appended[LOOKUP_BUNDLE]
     appended.update(added.groupBy("lookup").count().collect())
-    lookups, lookup_rows = warehouse.lookups(), warehouse.lookup_rows()
+    lookups, rows = warehouse.lookups(), warehouse.lookup_rows()
 
     conflicts = []
     for extract, table, id_col, row in (("patients", "patient_dim", "patient_id", PATIENT_ROW),
@@ -200,38 +203,62 @@ def load_delivery(spark: SparkSession, warehouse: Warehouse, delivery: dict[str,
         if extract in delivery:
             known = warehouse.table(table).select(F.col(id_col).alias("id"))
             conflicts.append(conflicting_ids(delivery[extract].join(known, "id", "left_anti"), row, extract))
+    held_out = materialize(reduce(DataFrame.unionByName, conflicts), "conflicts") if conflicts else None
     if conflicts:
-        held = warehouse.quarantine().select("table_name", "id")
-        append(QUARANTINE, "conflicting_ids",
-               reduce(DataFrame.unionByName, conflicts).join(held, ["table_name", "id"], "left_anti"))
+        listed = warehouse.quarantine().select("table_name", "id")
+        append(QUARANTINE, "conflicting_ids", held_out.join(listed, ["table_name", "id"], "left_anti"))
     if "patients" in delivery:
         append(CLINICAL, "patient_dim", build_patient_dim(
-            delivery["patients"], lookups, existing=warehouse.table("patient_dim"), quarantine=warehouse.quarantine(),
-            lookup_rows=lookup_rows, only_new=True))
+            delivery["patients"], lookups, existing=warehouse.table("patient_dim"), quarantine=held_out,
+            lookup_rows=rows, only_new=True))
     if "encounters" in delivery:
         append(CLINICAL, "encounter_dim", build_encounter_dim(
             delivery["encounters"], warehouse.table("patient_dim"), lookups, existing=warehouse.table("encounter_dim"),
-            quarantine=warehouse.quarantine(), lookup_rows=lookup_rows, only_new=True))
+            quarantine=held_out, lookup_rows=rows, only_new=True))
     for fact, (extract, lookup, _, _) in FACTS.items():
         if extract in delivery:
             append(CLINICAL, fact, build_event_fact(
                 fact, delivery[extract], warehouse.table("patient_dim"), warehouse.table("encounter_dim"), lookups[lookup],
-                existing=warehouse.table(fact), lookup_rows=lookup_rows[lookup], only_new=True))
+                existing=warehouse.table(fact), lookup_rows=rows[lookup], only_new=True))
     return appended
 
 
+def latest_keys(tables: dict[str, DataFrame]) -> DataFrame:
+    """``(table_name, latest)``: the largest key of encounter_dim and of each fact, 0 when empty."""
+    return reduce(DataFrame.unionByName, [
+        tables[name].agg(F.coalesce(F.max(f"{name}_key" if name in FACTS else "encounter_key"), F.lit(0)).cast("bigint").alias("latest"))
+        .select(F.lit(name).alias("table_name"), "latest") for name in ("encounter_dim", *FACT_NAMES)])
+
+
+def touched_patients(tables: dict[str, DataFrame], latest: dict[str, int]) -> DataFrame:
+    """``patient_key`` of every patient with visits, or visits with events, that have keys after ``latest``."""
+    visits = tables["encounter_dim"]
+    events = reduce(DataFrame.unionByName, [tables[f].where(F.col(f"{f}_key") > latest[f]).select("encounter_key") for f in FACT_NAMES])
+    with_events = visits.join(maybe_broadcast(materialize(events.distinct(), "touched")), "encounter_key", "left_semi")
+    return (visits.where(F.col("encounter_key") > latest["encounter_dim"]).select("patient_key")
+            .unionByName(with_events.select("patient_key")).distinct())
+
+
 def refresh_features(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    """Recompute every encounter's features and upsert them into the feature table.
+    """Bring the feature table up to date with the loads since it was last written.
 
-    The new version is written next to the old one and published only when
-    complete, so readers never see a half-written table.
+    Loads only add rows, so keys tell what is new.  A new visit can change the
+    outcome of the same patient's other visits, and a new event the features of
+    its visit: all visits of the patients concerned are computed again, and other
+    rows are copied.  The new version is published only when complete, so readers
+    never see a half-written table.
     """
     tables = warehouse.tables()
-    recomputed = build_feature_table(tables, warehouse.lookup_rows())
-    # Every encounter gets a recomputed row, so only others keep theirs.
-    kept = tables["encounter_fact"].join(tables["encounter_dim"].select("encounter_key"), "encounter_key", "left_anti")
-    refreshed = recomputed.unionByName(kept.select(*recomputed.columns))
-    warehouse.store.replace(READMISSION, "encounter_fact", refreshed)
+    current = materialize(latest_keys(tables), "latest_keys")
+    latest = dict(warehouse.store.read(READMISSION, FEATURED).collect())
+    patients = maybe_broadcast(materialize(touched_patients(tables, latest), "touched"))
+    visits = materialize(tables["encounter_dim"].join(patients, "patient_key", "left_semi"), "touched")
+    keys = maybe_broadcast(visits.select("encounter_key"))
+    touched = tables | {"encounter_dim": visits} | {f: tables[f].join(keys, "encounter_key", "left_semi") for f in FACT_NAMES}
+    recomputed = build_feature_table(touched, warehouse.lookup_rows())
+    kept = tables["encounter_fact"].join(keys, "encounter_key", "left_anti")
+    warehouse.store.replace(READMISSION, "encounter_fact", recomputed.unionByName(kept.select(*recomputed.columns)))
+    warehouse.store.replace(READMISSION, FEATURED, current)
     return warehouse.table("encounter_fact")
 
 

@@ -115,15 +115,23 @@ class TableStore:
                 if c.startswith(_VERSION_PREFIX)]
         return max(used, default=0) + 1
 
+    def _newest_manifest(self, layer: str, name: str) -> str | None:
+        """Text of the newest manifest; versions before it are not looked at."""
+        folders = [c for c in list_children(self.spark, self.table_path(layer, name)) if c.startswith(_VERSION_PREFIX)]
+        for folder in sorted(folders, key=lambda c: int(c[len(_VERSION_PREFIX):]), reverse=True):
+            text = read_text(self.spark, f"{self.table_path(layer, name)}/{folder}/{_MANIFEST}")
+            if text is not None:
+                return text
+        return None
+
     def exists(self, layer: str, name: str) -> bool:
-        return bool(self.versions(layer, name))
+        return self._newest_manifest(layer, name) is not None
 
     def segments(self, layer: str, name: str) -> list[str]:
         """Data folders of the newest committed version."""
-        versions = self.versions(layer, name)
-        if not versions:
+        text = self._newest_manifest(layer, name)
+        if text is None:
             raise FileNotFoundError(f"no committed version of {layer}.{name} under {self.root}")
-        text = read_text(self.spark, f"{self._version_path(layer, name, versions[-1])}/{_MANIFEST}")
         return [line for line in text.splitlines() if line]
 
     def read(self, layer: str, name: str) -> DataFrame:

@@ -44,17 +44,39 @@ def test_champion_is_the_better_family_and_the_first_on_a_tie():
     assert choose_champion([tuned("logistic", 0.7), tuned("boosted_trees", 0.7)]).family == "logistic"
 
 
-def test_saved_champion_is_used_without_training(spark, monkeypatch):
-    folder, path = data_dir("sf0.001"), tempfile.mkdtemp(prefix="champion-")
+def quick(features, **_):
+    """One model in place of the whole tuning."""
+    train, test = training.training_sets(features)
+    model = LogisticRegression(maxIter=5).fit(train)
+    point = GridResult("logistic", {"C": 1.0}, 0.5, [0.5] * 5)
+    auc = evaluation.roc_auc_value(training.class_one_probability(model, test), "label", "probability")
+    tuned = Tuned("logistic", point, model, auc, [point])
+    return [tuned], tuned
+
+
+def test_later_applications_neither_rebuild_nor_retrain(spark, monkeypatch):
+    folder = data_dir("sf0.001")
+    monkeypatch.setattr(context, "train_models", quick)
+    spark.conf.set(context.HOME, tempfile.mkdtemp(prefix="home-"))
+    try:
+        scores = sorted(map(tuple, model_jobs.score_feature_table(spark, folder).collect()))
+        rates = sorted(map(tuple, jobs.readmission_rate_by_class(spark, folder).collect()))
+        # A later application has a scratch folder of its own.
+        monkeypatch.setattr(context, "scratch_root", lambda _: tempfile.mkdtemp(prefix="later-"))
+        for name in ("train_models", "build_warehouse", "ingest_staging"):
+            monkeypatch.setattr(context, name, None)
+        assert sorted(map(tuple, model_jobs.score_feature_table(spark, folder).collect())) == scores
+        assert sorted(map(tuple, jobs.readmission_rate_by_class(spark, folder).collect())) == rates
+        scored, parsed = model_jobs.score_request_batch(spark, folder), model_jobs.parse_requests(spark, folder)
+        rejected = context.work_store(spark, folder, "scoring").read("quarantine", "rejected_requests")
+        requests = spark.read.parquet(f"{folder}/score_requests.parquet").count()
+        assert scored.count() == parsed.count() == requests - rejected.count() and not rejected.isEmpty()
+    finally:
+        spark.conf.unset(context.HOME)
 
-    def quick(features, **_):
-        train, test = training.training_sets(features)
-        model = LogisticRegression(maxIter=5).fit(train)
-        point = GridResult("logistic", {"C": 1.0}, 0.5, [0.5] * 5)
-        auc = evaluation.roc_auc_value(training.class_one_probability(model, test), "label", "probability")
-        tuned = Tuned("logistic", point, model, auc, [point])
-        return [tuned], tuned
 
+def test_saved_champion_is_used_without_training(spark, monkeypatch):
+    folder, path = data_dir("sf0.001"), tempfile.mkdtemp(prefix="champion-")
     monkeypatch.setattr(context, "train_models", quick)
     first = context.champion(spark, folder, path)
     monkeypatch.setattr(context, "train_models", None)

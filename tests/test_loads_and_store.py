@@ -8,7 +8,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from clinark.operators import quality
-from clinark.plans import loads
+from clinark.operators.joins import new_rows
+from clinark.plans import loads, warehouse
+from clinark.plans.sql import run_query
 from clinark.plans.warehouse import Warehouse, build_warehouse, load_delivery, refresh_features
 from clinark.sources.extracts import EXTRACT_SCHEMAS, OTHER_SCHEMAS
 from clinark.sources.store import TableStore
@@ -139,3 +141,61 @@ def test_key_checks_count_nulls_without_a_shuffle_by_value(spark):
     assert "hashpartitioning" not in nulls._jdf.queryExecution().executedPlan().toString()
     repeated = quality.check_unique({"t": table}, [("t", "key"), ("t", "code")]).collect()
     assert [tuple(r) for r in repeated] == [("t", "code", "a", 2)]
+
+
+def test_id_held_out_earlier_loads_once_a_delivery_has_one_version(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="wh-"))
+    sources = _small_sources(spark)
+    disputed = _frame(spark, "encounters", [_encounter("e7", "p2", T(2017, 5, 1, 8), None), _encounter("e7", "p2", T(2017, 5, 2, 8), None)])
+    build_warehouse(spark, sources | {"encounters": sources["encounters"].unionByName(disputed)}, store)
+    wh = Warehouse(store)
+    assert wh.table("encounter_dim").where("encounter_id = 'e7'").isEmpty()
+    settled = _frame(spark, "encounters", [_encounter("e7", "p2", T(2017, 5, 2, 8), None)])
+    assert load_delivery(spark, wh, {"encounters": settled})["encounter_dim"] == 1
+    assert [r.id for r in wh.quarantine().collect()] == ["e7"]
+
+
+def test_loaded_rows_stay_where_they_lie(spark):
+    loaded = spark.createDataFrame([(i, i % 7) for i in range(1000)], "encounter_key bigint, code_key int")
+    path = tempfile.mkdtemp(prefix="loaded-") + "/t"
+    loaded.write.parquet(path)
+    delivery = spark.createDataFrame([(5, 5), (5, 6), (2000, 1)], "encounter_key bigint, code_key int")
+    rows = new_rows(delivery, spark.read.parquet(path), ["encounter_key", "code_key"])
+    assert sorted(map(tuple, rows.collect())) == [(5, 6), (2000, 1)]
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    scan = plan.index(path)  # operators above a scan come before it in the text
+    assert "LeftSemi" in plan[:scan].splitlines()[-3] + plan[:scan].splitlines()[-2] + plan[:scan].splitlines()[-4]
+
+
+def test_refresh_computes_only_what_a_delivery_touches(spark, monkeypatch):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="wh-"))
+    build_warehouse(spark, _small_sources(spark), store)
+    wh = Warehouse(store)
+    seen = []
+    whole = warehouse.build_feature_table
+
+    def watched(tables, rows=None):
+        seen.append({r.encounter_key for r in tables["encounter_dim"].collect()})
+        return whole(tables, rows)
+
+    monkeypatch.setattr(warehouse, "build_feature_table", watched)
+    refresh_features(spark, wh)
+    event = _frame(spark, "conditions", [(dt.date(2018, 3, 1), None, "p2", "e3", "I10", "Hypertension")])
+    visit = _frame(spark, "encounters", [_encounter("e4", "p1", T(2017, 1, 13, 8), None)])
+    for delivery, touched in (({"conditions": event}, {3}), ({"encounters": visit}, {1, 2, 4}), ({"encounters": visit}, set())):
+        load_delivery(spark, wh, delivery)
+        refreshed = refresh_features(spark, wh)
+        assert seen.pop() == touched
+        assert sorted(map(tuple, refreshed.collect())) == sorted(map(tuple, whole(wh.tables()).collect()))
+
+
+def test_query_parameters_are_values_never_sql(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="wh-"))
+    sources = _small_sources(spark)
+    odd = "it's \"x\"; -- :name"
+    visits = sources["encounters"].unionByName(_frame(spark, "encounters", [_encounter("e8", "p2", T(2017, 9, 1), None, cls=odd)]))
+    build_warehouse(spark, sources | {"encounters": visits}, store)
+    sql = ("SELECT e.encounter_id FROM encounter_dim e JOIN encounter_class_dim c USING (encounter_class_key) "
+           "WHERE c.description = :name")
+    assert [r[0] for r in run_query(spark, Warehouse(store), sql, {"name": odd}).collect()] == ["e8"]
+    assert run_query(spark, Warehouse(store), sql, {"name": "' OR '1' = '1"}).isEmpty()
