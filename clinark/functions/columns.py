@@ -13,20 +13,6 @@ def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def code_text(c: str | Column) -> Column:
-    """A code as text, for comparisons against text lookups."""
-    return col_of(c).cast("string")
-
-
-def to_day(c: str | Column) -> Column:
-    """A start or stop time narrowed to its calendar date (session zone, UTC)."""
-    return F.to_date(col_of(c))
-
-
-def plus_days(c: str | Column, days: int) -> Column:
-    return F.date_add(col_of(c), days)
-
-
 def age_years(at: str | Column, birth: str | Column) -> Column:
     """Completed calendar years from ``birth`` to ``at``.
 
@@ -40,26 +26,6 @@ def age_years(at: str | Column, birth: str | Column) -> Column:
     return (F.year(at) - F.year(birth) - F.when(before_birthday, 1).otherwise(0)).cast("int")
 
 
-def or_default(c: str | Column, value) -> Column:
-    return F.coalesce(col_of(c), F.lit(value))
-
-
-def flag(predicate: Column) -> Column:
-    """A predicate as a never-NULL boolean: NULL reads as false."""
-    return F.when(predicate, F.lit(True)).otherwise(F.lit(False))
-
-
-def fold_case(c: str | Column) -> Column:
-    """Lower-case a category label (no trimming)."""
-    return F.lower(col_of(c))
-
-
-def int_or_zero(c: str | Column) -> Column:
-    """Boolean or integer to integer; NULL or unconvertible gives 0."""
-    c = col_of(c)
-    return F.coalesce(F.when(c.isNull(), None).otherwise(c.try_cast("int")), F.lit(0))
-
-
 def code_equals(c: str | Column, code: str) -> Column:
     """Exact, case-sensitive code match."""
     return col_of(c) == F.lit(code)

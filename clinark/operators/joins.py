@@ -17,10 +17,11 @@ from ..sources.scratch import materialize
 # Largest lookup that is broadcast to every executor.
 BROADCAST_MAX_ROWS = 2_000_000
 BROADCAST_MAX_BYTES = 1 << 30
-# A key holding more than this share of the probe side counts as hot.
-HOT_KEY_SHARE = 0.01
-# Rows sampled (at most) to find hot keys.
-HOT_KEY_SAMPLE_ROWS = 200_000
+# A key with fewer rows than this is never split out.
+HOT_KEY_ROWS = 100_000
+# Keys a frequent-items sketch tracks for each task; its counts are too high by a sixth of a task's rows at most.
+TRACKED_PER_TASK = 16
+MOST_TRACKED = 1_000_000
 
 
 def small_enough(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
@@ -53,23 +54,18 @@ def lookup_join(df: DataFrame, lookup: DataFrame, left_on: str, right_on: str, k
             .drop("_lk_value", "_lk_key"))
 
 
-def hot_keys(sample_source: DataFrame, column: str, share: float = HOT_KEY_SHARE,
-             sample_rows: int = HOT_KEY_SAMPLE_ROWS, seed: int = 7) -> list:
-    """Values of ``column`` that hold more than ``share`` of ``sample_source``.
+def hot_keys(source: DataFrame, column: str, tasks: int | None = None, least: int = HOT_KEY_ROWS) -> list:
+    """Values of ``column`` with more rows than one of ``tasks`` gets on average.
 
-    At most ``1 / share`` values can qualify, so the list is bounded.  The
-    estimate comes from a row sample of the (cheap, column-pruned) source.
+    One pass keeps a frequent-items sketch per partition and merges them.  Every
+    such value is found; one with at least five sixths of those rows may be
+    reported as well.  The list is bounded by the number of tasks, by default
+    that of shuffle partitions.
     """
-    total = sample_source.count()
-    if total == 0:
-        return []
-    fraction = min(1.0, sample_rows / total)
-    sampled = sample_source.select(column).sample(False, fraction, seed)
-    threshold = max(2, int(share * total * fraction))
-    rows = (sampled.where(F.col(column).isNotNull()).groupBy(column).count()
-            .where(F.col("count") >= threshold).orderBy(F.desc("count"))
-            .limit(int(1 / share) + 1).collect())
-    return [r[0] for r in rows]
+    tasks = min(tasks or int(source.sparkSession.conf.get("spark.sql.shuffle.partitions")), MOST_TRACKED // TRACKED_PER_TASK)
+    top = F.expr(f"approx_top_k(`{column}`, {2 * tasks}, {TRACKED_PER_TASK * tasks})")
+    rows, found = source.select(column).agg(F.count("*"), top).first()
+    return [item["item"] for item in found or [] if item["item"] is not None and item["count"] > max(rows / tasks, least)]
 
 
 def split_hot_join(probe: DataFrame, dim: DataFrame, probe_col: str, dim_col: str,
