@@ -41,8 +41,8 @@ def string_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def hash_words(column: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """Hash each white-space separated word of a text column.
+def hash_words(column: pa.Array, lower: bool = False, separators: bytes = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hash each word of a text column, by default separated by white space.
 
     Returns the hashes of all rows in order and, for each row, the index of its
     first word (one more entry than rows).  With ``lower``, A-Z count as a-z.
@@ -51,7 +51,7 @@ def hash_words(column: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nd
     table, separator = _BYTE_VALUES.copy(), np.zeros(256, bool)
     if lower:
         table[65:91] = table[97:123]
-    separator[list(WHITE_SPACE)] = True
+    separator[list(separators)] = True
     table[separator] = 0
     gap = separator[data]
     first = np.zeros(len(data) + 1, bool)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from functools import cache
 from math import log10
@@ -10,11 +11,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clinark.llm import language_model, near_duplicates
+from clinark.llm import language_model, near_duplicates, phrases
 from clinark.llm.components import connected_components
 from clinark.llm.near_duplicates import find_near_duplicates, keep_one_of_each
-from clinark.llm.phrases import find_contamination, phrase_words, remove_contaminated
+from clinark.llm.phrases import find_contamination, index_positions, remove_contaminated, search_index
 from clinark.llm.repeats import remove_repeats
+from clinark.sources.scratch import materialize
 
 
 def lower(text: str | None) -> str:
@@ -87,6 +89,10 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert found == {**{i: 100 for i in range(100, 161)}, **{i: 7 for i in range(7, 60)}}
 
 
+def phrase_words(text: bytes) -> list[bytes]:
+    return re.findall(rb"[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", text.lower())
+
+
 def test_benchmark_phrases(spark, odd_docs, odd_rows, no_docs):
     passage = odd_rows[45][1].split()
     items = [(1, " ".join(passage[32:60]).upper()), (10, "one"), (2, " ".join(passage[40:50])), (3, None), (4, "..."),
@@ -119,6 +125,20 @@ def test_benchmark_phrases(spark, odd_docs, odd_rows, no_docs):
     assert find_contamination(odd_docs, benchmark.limit(0)).filter("n_hit > 0").count() == 0
 
 
+def test_one_stored_index_answers_benchmarks_of_any_size(spark, odd_docs, odd_rows, monkeypatch):
+    index = materialize(index_positions(odd_docs), "positions")
+    # Passages of the documents that overlap one another, so parts find the same words.
+    texts = [r[1].split() for r in odd_rows[:60]]
+    many = spark.createDataFrame([(f"{i}-{at}", " ".join(t[at:at + 20])) for i, t in enumerate(texts) for at in range(0, len(t), 9)],
+                                 "item_id string, text string")
+    for benchmark in (many, spark.createDataFrame([(1, "one")], "item_id long, text string")):
+        whole = search_index(index, benchmark).collect()
+        assert any(r["n_hit"] for r in whole)
+        monkeypatch.setattr(phrases, "PART_BYTES", 4000)
+        assert sorted(search_index(index, benchmark).collect(), key=str) == sorted(whole, key=str)
+        monkeypatch.undo()
+
+
 @pytest.mark.parametrize("rare", [False, True])
 def test_language_model(spark, odd_docs, odd_rows, no_docs, rare):
     """Every history counts, also where the corpus has more than 4,096 words that are more common."""
