@@ -4,9 +4,10 @@ Every element of a page gets the characters it holds per tag, lowered by the
 share of them that stand in links.  The element whose children have the largest
 sum of densities is the heart of the article.  The outermost article or main
 element around it is written whole, however short its other paragraphs are.
-The lowest density on the way from the heart up to the body serves as a
-threshold for what stands outside: it is article text too if it is at least as
-dense.  On a page without such an element, all but lists of links is.
+On a page without such an element it is the outermost one around the heart that
+is clearly denser than the body.  The lowest density on the way from the heart up
+to the body serves as a threshold for what stands outside: it is article text too
+if it is at least as dense and holds a fair part of the text.
 """
 
 from __future__ import annotations
@@ -25,11 +26,14 @@ from .tokens import utf8_texts
 # Elements without a place in the article, and words in a class, id or role that mark such elements.
 BOILERPLATE_TAGS = set("head nav footer aside button select template noscript iframe svg dialog menu".split())
 BOILERPLATE_WORDS = set(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments contentinfo cookie cookies "
+    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies "
     "disqus footer masthead menu nav navbar navigation newsletter notice popup promo related replies search share "
-    "sidebar social sponsor sponsored subscribe toolbar".split())
+    "sidebar social sponsor sponsored subscribe toolbar "
+    "anzeige anzeigen kommentar kommentare werbung commentaire commentaires publicite comentario comentarios publicidad".split())
 PREFIXES = ("has-", "with-", "no-", "without-")  # such a class tells what is around, not what the element is
-COMMENT_WORDS = {"comment", "comments", "disqus", "replies"}
+COMMENT_WORDS = set("comment comments disqus replies kommentar kommentare commentaire commentaires comentario comentarios".split())
+DENSER = 1.25       # an article without a tag of its own is so many times denser than the body
+FAIR_PART = 0.1     # text outside the article belongs to it from this share of the heart's unlinked text on
 ARTICLE_TAGS = {"article", "main"}
 HEAD_TAGS = set("base link meta noscript script style template title".split())
 VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -192,7 +196,9 @@ def article_text(page: str) -> str:
         at = at.parent
         path.append(at)
     threshold = min(x.density for x in path)
-    article = next((x for x in reversed(path) if x.tag in ARTICLE_TAGS), None)
+    article = next((x for x in reversed(path) if x.tag in ARTICLE_TAGS), None) or next(
+        (x for x in reversed(path) if x.density > DENSER * root.density), heart)
+    least = FAIR_PART * (heart.chars - heart.link_chars)
     out: list[str] = []
 
     def write(own: Element, whole: bool) -> None:
@@ -211,8 +217,7 @@ def article_text(page: str) -> str:
             for child in reversed(part.parts):
                 if isinstance(child, str) or whole or child in path:
                     stack.append((child, whole or child is heart or child is article))
-                elif (child.density >= threshold or re.fullmatch("h[1-6]", child.tag)
-                      or not article and 2 * child.link_chars <= child.chars):
+                elif re.fullmatch("h[1-6]", child.tag) or child.density >= threshold and child.chars - child.link_chars >= least:
                     stack.append((child, True))
 
     write(root, heart is root)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections import Counter
 
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from clinark.llm import mixing, toxicity
+from clinark.llm import html_text, mixing, toxicity
 from clinark.llm.html_text import article_text, extract_articles
 from clinark.llm.token_files import read_token_files, summarize_token_files, write_token_files
 from clinark.llm.tokens import count_tokens
@@ -195,3 +196,16 @@ def test_mix_schedule_keeps_budget_and_weights(spark, tokenizer_path, monkeypatc
     repeated = mixing.repeat_by_mix(docs, tokenizer_path, budget=budget, passes=3, evenness=0.99)
     assert repeated.columns == docs.columns
     assert sorted(tuple(r) for r in repeated.collect()) == sorted(rows[r["doc_id"]] for r in plan)
+
+
+@pytest.mark.parametrize("wrap", ["{}", "<div>{}</div>"])
+def test_density_finds_the_article_of_a_page_without_names(wrap, monkeypatch):
+    links = "".join(f"<li><a href='/{i}'>Section number {i}</a></li>" for i in range(12))
+    article = f"<div><div>{paragraphs('long', 5, 90)}</div><div>{paragraphs('short', 5, 15)}</div></div>"
+    side = "<div><p>Sidewords of another story.</p><p><a href='/x'>Sidelink to it</a></p></div>"
+    page = wrap.format(f"<h1>Title</h1><ul>{links}</ul>{article}{side}<ul>{links}</ul><div>Bottomline of the publisher</div>")
+    found = article_text(f"<html><body>{page}</body></html>")
+    assert found.startswith("Title") and {"long0", "long4", "short0", "short4"} <= {*found.split()}
+    assert not re.search("Section|Side|Bottom", found)
+    monkeypatch.setattr(html_text.Element, "density", property(lambda x: 1.0, lambda x, value: None))
+    assert article_text(f"<html><body>{page}</body></html>") != found
