@@ -1,9 +1,11 @@
 """Exact top-k search by inner product, term at a time.
 
-Candidates are dealt into blocks.  A block keeps, for every dimension, a posting
-list of the rows that are not zero there with their weights.  Queries add their
-weighted postings to a dense array of scores, one dimension after another; the
-best of each block are selected by partition and merged over all blocks.
+Candidates and queries are dealt into large blocks, and every two blocks meet in
+one cell, so a row is sent once per block of the other side.  A cell is worked
+off in tiles.  A tile keeps, for every dimension, a posting list of the candidates
+that are not zero there with their weights.  Queries add their weighted postings
+to a dense array of scores, one dimension after another; the best of each tile are
+selected by partition and merged over all tiles and cells.
 """
 
 from __future__ import annotations
@@ -17,7 +19,8 @@ from pyspark.sql import functions as F
 
 from .texts import sorted_groups
 
-CANDIDATES, QUERIES = 4096, 256     # rows in a block; a task holds their scores at once
+BLOCK = 1 << 20                     # components of the rows in a block
+CANDIDATES, QUERIES = 4096, 256     # rows in a tile; a task holds their scores at once
 
 
 def whole_weights(vector: str, scale: int = 256) -> Column:
@@ -48,6 +51,15 @@ def accumulate(candidates: np.ndarray, queries: np.ndarray) -> np.ndarray:
     return scores
 
 
+def _best(k: int, score: np.ndarray, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` highest scores and their names; equal scores go to the smaller name."""
+    if len(score) > k:
+        enough = np.flatnonzero(score >= np.partition(score, len(score) - k)[len(score) - k])
+        score, names = score[enough], names[enough]
+    order = np.lexsort((names, -score))[:k]
+    return score[order], names[order]
+
+
 def _search(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table in sorted_groups(batches, "cell", rows=1):
         cells = table["cell"].to_numpy()
@@ -59,18 +71,22 @@ def _search(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 continue
             ids, versions = part["vec_id"].to_numpy(), part["version"].to_numpy()
             weights = _dense(part["weights"].combine_chunks())
-            own, scores = ids[~asks], accumulate(weights[~asks], weights[asks])
-            found = []
-            for i, (query, version) in enumerate(zip(ids[asks].tolist(), versions[asks].tolist())):
-                others = np.flatnonzero(own != query)
-                score = scores[others, i]
-                if len(others) > k:
-                    enough = np.partition(score, len(score) - k)[len(score) - k]
-                    others, score = others[score >= enough], score[score >= enough]
-                best = np.lexsort((own[others], -score))[:k]
-                found += [(query, version, int(own[others[b]]), int(score[b])) for b in best]
-            columns = np.array(found, np.int64).reshape(-1, 4)
-            yield pa.record_batch({n: pa.array(columns[:, i]) for i, n in enumerate(("query_id", "version", "vec_id", "score"))})
+            own, candidates, asked, queries = ids[~asks], weights[~asks], ids[asks], weights[asks]
+            for at in range(0, len(asked), QUERIES):
+                best = [(own[:0], own[:0])] * len(asked[at:at + QUERIES])
+                for begin in range(0, len(own), CANDIDATES):
+                    names = own[begin:begin + CANDIDATES]
+                    scores = accumulate(candidates[begin:begin + CANDIDATES], queries[at:at + QUERIES])
+                    for i, query in enumerate(asked[at:at + QUERIES].tolist()):
+                        others = np.flatnonzero(names != query)
+                        found = _best(k, scores[others, i], names[others])
+                        best[i] = _best(k, *(np.append(a, b) for a, b in zip(best[i], found)))
+                sizes = [len(names) for _, names in best]
+                yield pa.record_batch({
+                    "query_id": pa.array(np.repeat(asked[at:at + QUERIES], sizes)),
+                    "version": pa.array(np.repeat(versions[asks][at:at + QUERIES], sizes)),
+                    "vec_id": pa.array(np.concatenate([names for _, names in best])),
+                    "score": pa.array(np.concatenate([score for score, _ in best]))})
 
 
 def top_matches(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
@@ -85,8 +101,12 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     """
     rows = (vectors.select(F.col("vec_id").cast("long"), "weights").filter("vec_id IS NOT NULL AND weights IS NOT NULL")
             .distinct().withColumn("version", F.xxhash64("weights")).withColumn("is_query", is_query))
-    size = rows.agg(F.count("*"), F.count_if("is_query")).first()
-    blocks, asked = size[0] // CANDIDATES + 1, size[1] // QUERIES + 1
+    most = F.greatest(F.abs(F.array_max("weights")), F.abs(F.array_min("weights")))
+    size = rows.agg(F.count("*"), F.count_if("is_query"), F.max(F.size("weights")), F.max(most)).first()
+    if (size[3] or 0) < 2**31:
+        rows = rows.withColumn("weights", F.col("weights").cast("array<int>"))
+    in_block = max(BLOCK // max(size[2] or 1, 1), 1)
+    blocks, asked = size[0] // in_block + 1, size[1] // in_block + 1
     block = lambda n: F.pmod(F.xxhash64("vec_id", "version"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     # Every block of queries meets every block of candidates in a cell of its own.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from clinark.llm import html_text, mixing, toxicity
+from clinark.llm import top_matches as top_matches_module
 from clinark.llm.html_text import article_text, extract_articles
 from clinark.llm.token_files import read_token_files, summarize_token_files, write_token_files
 from clinark.llm.tokens import count_tokens
@@ -119,13 +120,15 @@ def test_toxicity_on_held_out_rows_and_group_names(spark, no_docs):
     assert toxicity.score_toxicity(no_docs, model).collect() == []
 
 
-def test_top_matches(spark):
+@pytest.mark.parametrize("block", [1 << 20, 6000])
+def test_top_matches(spark, block, monkeypatch):
+    monkeypatch.setattr(top_matches_module, "BLOCK", block)
     rng = np.random.default_rng(2)
-    vectors = [(i, [float(x) for x in rng.integers(-2, 3, 6) / 4]) for i in range(300)]
-    odd = [(500, None), (550, [1.0, None]), (600, [float("nan")] * 6), (None, [1.0] * 6), vectors[50], (650, [1.0])]
+    vectors = [(i, [float(x) for x in rng.integers(-2, 3, 6) / 4]) for i in range(4500)]
+    odd = [(5000, None), (5050, [1.0, None]), (5100, [float("nan")] * 6), (None, [1.0] * 6), vectors[50], (5150, [1.0])]
     data = spark.createDataFrame(vectors + odd, "vec_id long, embedding array<float>")
     rows = data.select("vec_id", whole_weights("embedding").alias("weights"))
-    weights = {i: np.floor(256 * np.array(v)).astype(int) for i, v in vectors} | {650: np.array([256, 0, 0, 0, 0, 0])}
+    weights = {i: np.floor(256 * np.array(v)).astype(int) for i, v in vectors} | {5150: np.array([256, 0, 0, 0, 0, 0])}
     expected = set()
     for q in [i for i in weights if i % 50 == 0]:
         best = sorted((-int(weights[q] @ w), i) for i, w in weights.items() if i != q)[:5]
