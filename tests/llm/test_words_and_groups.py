@@ -185,3 +185,12 @@ def test_language_model(spark, odd_docs, odd_rows, no_docs, rare):
     assert np.allclose([g[4:] for g in got], [e[4:] for e in expected], rtol=1e-5)
     assert language_model.score_texts(no_docs, F.lit(True)).collect() == []
     assert {r["score"] for r in language_model.score_texts(odd_docs, F.lit(False)).collect()} == {0.0}
+
+
+def test_files_of_the_stored_index_hold_few_segments(spark):
+    # Made-up texts of 4 MB each: five segments from a single partition.
+    docs = spark.range(9).select(F.col("id").alias("doc_id"), F.expr("repeat('word and other ', 280000)").alias("text")).coalesce(1)
+    found = find_contamination(docs, spark.createDataFrame([("a", "word and none")], "item_id string, text string"))
+    assert [(r.n_words, r.n_hit) for r in found.select("n_words", "n_hit").collect()] == [(840_000, 0)] * 9
+    stored = phrases.store_index(docs).groupBy(F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in stored) >= 5 and max(r["count"] for r in stored) <= 2
