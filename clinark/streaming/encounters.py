@@ -14,15 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..plans.warehouse import Warehouse, load_delivery
 from ..sources.extracts import OTHER_SCHEMAS, conform_columns
-from ..sources.store import streamable_path
+from ..sources.store import stream_files
 
 
 def run_encounter_stream(spark: SparkSession, deliveries_path: str, warehouse: Warehouse, checkpoint: str,
-                         files_per_batch: int = 1, until_done: bool = True) -> DataFrame:
+                         files_per_batch: int | None = None, until_done: bool = True) -> DataFrame:
     """Load every delivery under ``deliveries_path``; return the resulting encounter_dim."""
-    source = streamable_path(spark, deliveries_path)
-    schema = spark.read.parquet(deliveries_path).schema
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    stream = stream_files(spark, deliveries_path, files_per_batch)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         delivery = conform_columns(batch, OTHER_SCHEMAS["encounter_updates"])

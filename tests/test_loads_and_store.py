@@ -13,7 +13,8 @@ from clinark.plans import loads, warehouse
 from clinark.plans.sql import run_query
 from clinark.plans.warehouse import Warehouse, build_warehouse, load_delivery, refresh_features
 from clinark.sources.extracts import EXTRACT_SCHEMAS, OTHER_SCHEMAS
-from clinark.sources.store import TableStore
+from clinark.sources.store import TableStore, list_children
+from clinark.streaming.encounters import run_encounter_stream
 
 T = dt.datetime
 
@@ -199,3 +200,16 @@ def test_query_parameters_are_values_never_sql(spark):
            "WHERE c.description = :name")
     assert [r[0] for r in run_query(spark, Warehouse(store), sql, {"name": odd}).collect()] == ["e8"]
     assert run_query(spark, Warehouse(store), sql, {"name": "' OR '1' = '1"}).isEmpty()
+
+
+def test_small_files_of_a_stream_are_loaded_together(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    store = TableStore(spark, f"{root}/warehouse")
+    build_warehouse(spark, _small_sources(spark), store)
+    # Made-up deliveries: two new visits and a known one, each in a file of its own.
+    for eid, day in (("e4", 4), ("e5", 5), ("e1", 6)):
+        _frame(spark, "encounter_updates", [_encounter(eid, "p2", T(2018, 1, day, 8), T(2018, 1, day, 9))]).coalesce(1) \
+            .write.mode("append").parquet(f"{root}/updates")
+    loaded = run_encounter_stream(spark, f"{root}/updates", Warehouse(store), f"{root}/checkpoint")
+    assert {r.encounter_id: r.encounter_key for r in loaded.collect()} == {"e1": 1, "e2": 2, "e3": 3, "e4": 4, "e5": 5}
+    assert [n for n in list_children(spark, f"{root}/checkpoint/commits") if n.isdigit()] == ["0"]
