@@ -95,3 +95,10 @@ def test_label_has_no_cartesian_or_unpartitioned_window(spark):
     plan = readmission_label(df)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "SinglePartition" not in plan
+
+
+def test_keys_cost_one_shuffle(spark):
+    keyed = assign_keys(spark.range(50).select("id", F.lit("text").alias("note")), "id", "k", ranges=3, keep=["id"])
+    plan = keyed._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(_range" not in plan.split("BroadcastExchange")[0] and keyed.columns == ["id", "k"]
+    assert all(r.k == r.id + 1 for r in keyed.collect())
