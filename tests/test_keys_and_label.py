@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from clinark.operators.dimensions import single_version_rows, split_repeated
 from clinark.operators.keys import assign_keys
 from clinark.operators.labels import followup_pairs, readmission_label
 
@@ -102,3 +103,12 @@ def test_keys_cost_one_shuffle(spark):
     plan = keyed._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(_range" not in plan.split("BroadcastExchange")[0] and keyed.columns == ["id", "k"]
     assert all(r.k == r.id + 1 for r in keyed.collect())
+
+
+def test_only_repeated_ids_are_compared(spark):
+    # Made-up rows: an id alone, an exact copy, two versions, and missing ids.
+    rows = [("a", 1), ("b", 2), ("b", 2), ("c", 3), ("c", 4), (None, 5), (None, 5)]
+    df = spark.createDataFrame(rows, "id string, n int")
+    alone, repeated = split_repeated(df, ("id", "n"))
+    assert [r.id for r in alone.collect()] == ["a"] and repeated.count() == 6
+    assert {tuple(r) for r in single_version_rows(df, ("id", "n")).collect()} == {("a", 1), ("b", 2), (None, 5)}
