@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from clinark.operators import quality
+from clinark.operators.facts import star_join
 from clinark.operators.joins import new_rows
 from clinark.plans import loads, warehouse
 from clinark.plans.sql import run_query
@@ -213,3 +214,19 @@ def test_small_files_of_a_stream_are_loaded_together(spark):
     loaded = run_encounter_stream(spark, f"{root}/updates", Warehouse(store), f"{root}/checkpoint")
     assert {r.encounter_id: r.encounter_key for r in loaded.collect()} == {"e1": 1, "e2": 2, "e3": 3, "e4": 4, "e5": 5}
     assert [n for n in list_children(spark, f"{root}/checkpoint/commits") if n.isdigit()] == ["0"]
+
+
+def test_events_are_numbered_by_their_ids_without_shuffling_them_twice(spark):
+    sources = _small_sources(spark)
+    # Made-up events: repeats, a patient other than the visit's, and a code that is the name of the unknown member.
+    rows = [(T(2017, 1, day), None, p, e, code, code) for e in ("e3", "e1", "e2") for p in ("p2", "p1")
+            for code in ("b", "Unknown", "A") for day in (2, 1, 2)]
+    sources["procedures"] = _frame(spark, "procedures", rows).repartition(4)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="numbered-"))
+    build_warehouse(spark, sources, store)
+    wh = Warehouse(store)
+    named = star_join("procedure_fact", wh.table("procedure_fact"), wh.table("encounter_dim"), wh.table("patient_dim"),
+                      wh.table("procedure_dim")).orderBy("procedure_fact_key").collect()
+    assert [r.procedure_fact_key for r in named] == list(range(1, 37))
+    got = [(r.encounter_id, r.code, r.patient_id, r.procedure_start_date.day) for r in named]
+    assert got == sorted({(e, code, p, start.day) for start, _, p, e, code, _ in rows})
