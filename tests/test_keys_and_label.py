@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from clinark.models.datasets import stratified_folds
 from clinark.operators.dimensions import single_version_rows, split_repeated
 from clinark.operators.keys import assign_keys
 from clinark.operators.labels import followup_pairs, readmission_label
@@ -112,3 +113,16 @@ def test_only_repeated_ids_are_compared(spark):
     alone, repeated = split_repeated(df, ("id", "n"))
     assert [r.id for r in alone.collect()] == ["a"] and repeated.count() == 6
     assert {tuple(r) for r in single_version_rows(df, ("id", "n")).collect()} == {("a", 1), ("b", 2), (None, 5)}
+
+
+def test_folds_need_no_shuffle_of_the_rows(spark):
+    rng = random.Random(5)
+    rows = [(i, D(2015, 1, 1 + rng.randrange(4)), rng.random() < 0.3) for i in rng.sample(range(1000), 203)]
+    train = spark.createDataFrame(rows, "encounter_key long, encounter_start date, readmitted boolean").repartition(3).localCheckpoint()
+    folds = stratified_folds(train)
+    expected = {}
+    for label in (True, False):
+        own = sorted((day, key) for key, day, value in rows if value == label)
+        expected.update({key: (label, rank * 5 // len(own)) for rank, (_, key) in enumerate(own)})
+    assert {r.encounter_key: (r.readmitted, r.fold) for r in folds.collect()} == expected
+    assert "Exchange" not in folds._jdf.queryExecution().executedPlan().toString()
